@@ -294,3 +294,33 @@ def run_rolling_period_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_large_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return large_moves(*_inputs(spark, data_dir))
+
+
+def period_top_gainers_pruned(spark: SparkSession, history: DataFrame, listing: DataFrame,
+                              equity_path: str, start=None, end=None, sessions: int = 30,
+                              k: int = 25) -> DataFrame:
+    """The period ranking answered from the equity-only table organised by trade_date.
+
+    The table (distinct EQ rows without the series column) is written partitioned by
+    trade_date; the ranking reads it with a date-range filter, so only the window's
+    partitions are listed and scanned.  Repeated keys with different prices stay in that
+    table and are dropped as conflicting by the ranking, so the rows equal those of
+    :func:`period_top_gainers`.
+    """
+    from market_movers.plans.loads import build_equity_quotes
+    from market_movers.sources.history_store import organise_by_date
+    start, end = resolve_period(history, start, end, sessions)
+    organise_by_date(build_equity_quotes(history), equity_path)
+    equity = spark.read.parquet(equity_path).where(
+        F.col("trade_date").between(F.lit(start), F.lit(end)))
+    return rank_period(equity, listing, start, end, sessions, k, series=None)
+
+
+def run_period_top_gainers_pruned(spark: SparkSession, data_dir: str, start=None, end=None,
+                                  sessions: int = 30, k: int = 25) -> DataFrame:
+    out = work_dir(spark, "equity-quotes")
+    history, listing = _inputs(spark, data_dir)
+    ranked = materialise(period_top_gainers_pruned(
+        spark, history, listing, f"{out}/equity_quotes", start, end, sessions, k))
+    reports.write_period_report(ranked, f"{out}/report")
+    return ranked
