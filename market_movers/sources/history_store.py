@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from market_movers import schemas
+
 HISTORY_COLUMNS = ["symbol", "trade_date", "series", "open_price", "close_price"]
 
 
@@ -68,15 +71,17 @@ def replace_sessions(spark: SparkSession, rows: DataFrame, path: str, sessions)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a Parquet table, even one whose sessions are all empty."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        return "UNABLE_TO_INFER_SCHEMA" in str(e)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    """The history table at ``path``, read with its declared schema."""
+    return spark.read.schema(schemas.HISTORY).parquet(path).select(*HISTORY_COLUMNS)
 
 
 def stored_sessions(spark: SparkSession, path: str) -> set:
@@ -84,7 +89,7 @@ def stored_sessions(spark: SparkSession, path: str) -> set:
     if not table_exists(spark, path):
         return set()
     return {r.trade_date for r in
-            spark.read.parquet(path).select("trade_date").distinct().collect()}
+            read_history(spark, path).select("trade_date").distinct().collect()}
 
 
 def append_rows(df: DataFrame, path: str) -> None:
