@@ -65,44 +65,36 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     """Every line with normalised fields, parsed prices and the rules it breaks.
 
     Adds: sym, ser (trimmed, upper-cased), open_num, close_num (DECIMAL(10,2) or null),
-    problems (array of reasons except repeated_key), line (struct of the raw fields, the
-    identity of a line).
+    one boolean per rule, ``valid`` (no rule broken), ``problems`` (the broken rules'
+    names, except repeated_key) and ``line`` (struct of the raw fields, the identity of a
+    line).  The booleans are plain expressions inside whole-stage code generation;
+    ``problems`` is only built for the lines that need it.
     """
     open_raw, close_raw = F.col("open"), F.col("close")
-    missing = is_blank(open_raw) | is_blank(close_raw)
     open_dec, close_dec = decimal_number(open_raw), decimal_number(close_raw)
-    not_number = ((~is_blank(open_raw) & open_dec.isNull())
-                  | (~is_blank(close_raw) & close_dec.isNull()))
     open_p, close_p = price(open_raw), price(close_raw)
-    out_of_range = ((open_dec.isNotNull() & open_p.isNull())
-                    | (close_dec.isNotNull() & close_p.isNull()))
     sym, ser = normalise_code("symbol"), normalise_code("series")
-    problems = F.filter(F.array(
-        F.when(sym.isNull() | (F.length(sym) == 0) | (F.length(sym) > SYMBOL_MAX),
-               F.lit("symbol_length")),
-        F.when(ser.isNull() | (F.length(ser) == 0), F.lit("series_missing")),
-        F.when(missing, F.lit("price_missing")),
-        F.when(not_number, F.lit("price_not_number")),
-        F.when(out_of_range, F.lit("price_out_of_range")),
-    ), lambda x: x.isNotNull())
-    return lines.select(
-        "*", sym.alias("sym"), ser.alias("ser"),
-        open_p.alias("open_num"), close_p.alias("close_num"),
-        problems.alias("problems"),
-        F.struct(*[F.col(c) for c in LINE_FIELDS]).alias("line"))
-
-
-def flag_repeated_keys(classified: DataFrame) -> DataFrame:
-    """Add ``repeated``: a valid line whose (delivery, symbol, series) still has several
-    distinct lines after identical lines count once.
-
-    Two distinct lines exist exactly when the least and greatest raw line of the key
-    differ, so a window with min and max finds them without listing a key's lines.
-    """
-    valid = F.size("problems") == 0
-    key = Window.partitionBy("delivery_id", "sym", "ser", valid)
-    repeated = valid & ~F.min("line").over(key).eqNullSafe(F.max("line").over(key))
-    return classified.withColumn("repeated", repeated)
+    flags = {
+        "symbol_length": sym.isNull() | (F.length(sym) == 0) | (F.length(sym) > SYMBOL_MAX),
+        "series_missing": ser.isNull() | (F.length(ser) == 0),
+        "price_missing": is_blank(open_raw) | is_blank(close_raw),
+        "price_not_number": ((~is_blank(open_raw) & open_dec.isNull())
+                             | (~is_blank(close_raw) & close_dec.isNull())),
+        "price_out_of_range": ((open_dec.isNotNull() & open_p.isNull())
+                               | (close_dec.isNotNull() & close_p.isNull())),
+    }
+    any_broken = F.lit(False)
+    for flag in flags.values():
+        any_broken = any_broken | flag
+    problems = F.array_compact(F.array(*[F.when(F.col(f"_{n}"), F.lit(n)) for n in flags]))
+    return (lines.select(
+                "*", sym.alias("sym"), ser.alias("ser"),
+                open_p.alias("open_num"), close_p.alias("close_num"),
+                *[flag.alias(f"_{n}") for n, flag in flags.items()],
+                (~any_broken).alias("valid"),
+                F.struct(*[F.col(c) for c in LINE_FIELDS]).alias("line"))
+            .withColumn("problems", F.when(~F.col("valid"), problems).otherwise(F.array().cast("array<string>")))
+            .drop(*[f"_{n}" for n in flags]))
 
 
 def accepted_quotes(lines: DataFrame, keep_line: bool = False) -> DataFrame:
@@ -113,7 +105,7 @@ def accepted_quotes(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     collapse to one quote.  Grouping by the key with min/max of the raw line decides it
     in one aggregation with a map-side partial step.
     """
-    classified = classified_lines(lines).where(F.size("problems") == 0)
+    classified = classified_lines(lines).where("valid")
     keys = ["delivery_id", "sym", "ser"] + (["trade_date"] if "trade_date" in lines.columns else [])
     agg = classified.groupBy(*keys).agg(
         F.min("line").alias("_lo"), F.max("line").alias("_hi"),
@@ -125,15 +117,45 @@ def accepted_quotes(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return out.withColumnRenamed("_lo", "line") if keep_line else out
 
 
+def repeated_keys(classified: DataFrame) -> DataFrame:
+    """Keys (delivery_id, sym, ser) whose valid lines still differ after identical lines
+    count once, with the number of valid line copies: delivery_id, sym, ser, copies.
+
+    An aggregation with a map-side partial step: the least and greatest raw line of a key
+    differ exactly when it has two distinct lines.
+    """
+    return (classified.where("valid")
+            .groupBy("delivery_id", "sym", "ser")
+            .agg(F.count("*").alias("copies"), F.min("line").alias("_lo"), F.max("line").alias("_hi"))
+            .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+            .select("delivery_id", "sym", "ser", "copies"))
+
+
 def line_violations(lines: DataFrame) -> DataFrame:
-    """One row per line copy and broken rule: delivery_id, symbol, series, reason, plus the
-    lines' other columns where callers need them (trade_date)."""
-    flagged = flag_repeated_keys(classified_lines(lines))
-    reasons = F.when(F.col("repeated"), F.array_append("problems", F.lit("repeated_key"))) \
-        .otherwise(F.col("problems"))
-    extra = ["trade_date"] if "trade_date" in lines.columns else []
-    return flagged.select("delivery_id", *extra, F.col("sym").alias("symbol"),
-                          F.col("ser").alias("series"), F.explode(reasons).alias("reason"))
+    """One row per line copy and broken rule: delivery_id, symbol, series, reason.
+
+    Field rules are judged line by line.  A repeated key is reported once per valid copy
+    of its lines; the report names only the key, so the copies are counted by an
+    aggregation rather than found again by joining the lines back.
+    """
+    classified = classified_lines(lines)
+    field_rules = classified.where(~F.col("valid")).select(
+        "delivery_id", F.col("sym").alias("symbol"), F.col("ser").alias("series"),
+        F.explode("problems").alias("reason"))
+    repeated = repeated_keys(classified).select(
+        "delivery_id", F.col("sym").alias("symbol"), F.col("ser").alias("series"),
+        F.explode(F.array_repeat(F.lit("repeated_key"), F.col("copies").cast("int"))).alias("reason"))
+    return field_rules.unionByName(repeated)
+
+
+def rejected_line_counts(lines: DataFrame) -> DataFrame:
+    """Per delivery: lines a load rejects (each copy counts), as delivery_id, rejected."""
+    classified = classified_lines(lines)
+    by_rule = (classified.where(~F.col("valid")).groupBy("delivery_id")
+               .agg(F.count("*").alias("n")))
+    by_key = repeated_keys(classified).groupBy("delivery_id").agg(F.sum("copies").alias("n"))
+    return (by_rule.unionByName(by_key).groupBy("delivery_id")
+            .agg(F.sum("n").cast("long").alias("rejected")))
 
 
 def session_quotes(landing: DataFrame, lines: DataFrame, sessions=None,

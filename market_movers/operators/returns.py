@@ -24,7 +24,7 @@ def close_to_close(history: DataFrame, series: str = "EQ") -> DataFrame:
     Columns: symbol, trade_date, previous_date, previous_close, open_price, close_price,
     close_return, gap.  Returns are null when the previous close is 0.
     """
-    rows = clean_equity(history, series)
+    rows = clean_equity(history, series, cluster_by="symbol")
     w = by_symbol()
     with_prev = rows.select(
         "symbol", "trade_date", "open_price", "close_price",

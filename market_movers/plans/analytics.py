@@ -94,7 +94,7 @@ def average_traded_price(landing: DataFrame, lines: DataFrame) -> DataFrame:
 
 def moving_average_close(history: DataFrame) -> DataFrame:
     """20- and 50-session moving averages of each EQ symbol's close, with crossovers."""
-    rows = clean_equity(history)
+    rows = clean_equity(history, cluster_by="symbol")
     w = by_symbol()
 
     def ma(n):
@@ -129,7 +129,7 @@ def week52_high_low(history: DataFrame, as_of=None) -> DataFrame:
 def new_highs_count(history: DataFrame) -> DataFrame:
     """Per session: EQ symbols closing strictly above (below) all their closes of the
     previous 364 days."""
-    rows = clean_equity(history).withColumn("day", F.unix_date("trade_date"))
+    rows = clean_equity(history, cluster_by="symbol").withColumn("day", F.unix_date("trade_date"))
     prior = Window.partitionBy("symbol").orderBy("day").rangeBetween(-364, -1)
     flagged = rows.select(
         "trade_date", "close_price",
@@ -142,7 +142,7 @@ def new_highs_count(history: DataFrame) -> DataFrame:
 
 def gain_streaks(history: DataFrame) -> DataFrame:
     """Longest run of consecutive gaining rows per EQ symbol, and the date it ended."""
-    rows = clean_equity(history)
+    rows = clean_equity(history, cluster_by="symbol")
     gaining = F.col("close_price") > F.col("open_price")
     w = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = rows.select("symbol", "trade_date", gaining.alias("gaining"),
@@ -178,7 +178,7 @@ def session_coverage(history: DataFrame, start=None, end=None) -> DataFrame:
 
 def stale_quotes(history: DataFrame, min_sessions: int = 5) -> DataFrame:
     """Runs of at least ``min_sessions`` consecutive rows with the same close."""
-    rows = clean_equity(history)
+    rows = clean_equity(history, cluster_by="symbol")
     w = by_symbol()
     changed = F.coalesce(F.col("close_price") != F.lag("close_price").over(w), F.lit(True))
     runs = rows.select("symbol", "trade_date", "close_price", changed.cast("int").alias("chg")) \
@@ -245,7 +245,7 @@ def return_volatility(history: DataFrame, start=None, end=None, periods_per_year
 
 def max_drawdown(history: DataFrame, start=None, end=None) -> DataFrame:
     """Largest peak-to-trough fall of each EQ symbol's close over the window."""
-    rows = clean_equity(history)
+    rows = clean_equity(history, cluster_by="symbol")
     if start is not None:
         rows = rows.where(F.col("trade_date") >= F.lit(as_date(start)))
     if end is not None:

@@ -205,7 +205,9 @@ def rolling_period_gainers(history: DataFrame, listing: DataFrame, sessions: int
 
 def intraday_gains(history: DataFrame) -> DataFrame:
     """Gain of every clean quote, all series, with its rank among the session's EQ quotes."""
-    rows = clean_history(history).select(
+    # Clustering by (trade_date, series) first lets the cleaning aggregation and the rank
+    # window share one shuffle.
+    rows = clean_history(history.repartition("trade_date", "series")).select(
         "symbol", "trade_date", "series", gain("open_price", "close_price").alias("gain"))
     w = Window.partitionBy("trade_date", "series").orderBy(*gain_order(True))
     return rows.withColumn(

@@ -106,7 +106,8 @@ class DeliveryProcessor:
 
         if "history" in self.t.outputs and changed_dates:
             history_store.replace_sessions(spark, quotes, p["history"], changed_dates)
-            violations = lnd.line_violations(session_lines)
+            violations = join_dimension(lnd.line_violations(session_lines),
+                                        changed.select("delivery_id", "trade_date"), "delivery_id")
             history_store.write_sessions(violations, p["quarantine"])
         if "top_gainers" in self.t.outputs and changed_dates:
             eq = quotes.where(F.col("series") == "EQ").select(
@@ -134,9 +135,8 @@ class DeliveryProcessor:
         force_lines = lnd.lines_of(force, self.lines)
         accepted = lnd.accepted_quotes(force_lines).groupBy("trade_date").agg(
             F.count("*").alias("accepted"))
-        flagged = lnd.flag_repeated_keys(lnd.classified_lines(force_lines))
-        rejected = (flagged.where((F.size("problems") > 0) | F.col("repeated"))
-                    .groupBy("trade_date").agg(F.count("*").alias("rejected")))
+        rejected = lnd.rejected_line_counts(force_lines).join(
+            force.select("delivery_id", "trade_date"), "delivery_id").drop("delivery_id")
         row = (counts.join(force.select("trade_date", F.col("delivery_id").alias("latest_delivery_id"),
                                         F.col("landed_at").alias("latest_landed_at")), "trade_date")
                .join(accepted, "trade_date", "left").join(rejected, "trade_date", "left")
