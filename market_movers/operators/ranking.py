@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def gain_order(descending: bool = True, value: str = "gain") -> list[Column]:
@@ -35,3 +36,79 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= k)
             .withColumn(rank_col, F.col(rank_col).cast("long")))
+
+
+def _local_numbers(group: list[str]):
+    """mapInPandas step: number each partition's rows within their group, in arrival order.
+
+    The partition arrives sorted by group and order, so a running counter per group is the
+    row's position among that group's rows in this partition.
+    """
+    def run(batches):
+        seen: dict = {}
+        for pdf in batches:
+            keys = list(zip(*[pdf[g] for g in group])) if group else [()] * len(pdf)
+            numbers = []
+            for key in keys:
+                seen[key] = seen.get(key, 0) + 1
+                numbers.append(seen[key])
+            pdf["_local"] = numbers
+            yield pdf
+    return run
+
+
+def full_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], rank_col: str = "rank",
+              partitions: int | None = None) -> DataFrame:
+    """Number every row from 1 within its group in ``order``, without sending a group to one task.
+
+    A window partitioned by the group would sort each group in a single task, so one
+    group holding a third of the rows would stall the job.  Instead the rows are range
+    partitioned on (group, order), which splits a large group across many tasks, sorted
+    within partitions and checkpointed so the partitions stay fixed.  Each task numbers its
+    rows per group; the per-(partition, group) counts, a table of at most partitions plus
+    groups rows, give every partition's offset within its group.  ``order`` must make the
+    order total (end with a unique key).
+    """
+    from market_movers.operators.joins import join_dimension
+    from market_movers.session import shared_root
+    spark = df.sparkSession
+    shared_root(spark)
+    group = list(group)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
+              .sortWithinPartitions(*[F.col(g) for g in group], *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    schema = T.StructType(staged.schema.fields + [T.StructField("_local", T.LongType(), False)])
+    numbered = staged.mapInPandas(_local_numbers(group), schema)
+    counts = staged.groupBy("_pid", *group).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = join_dimension(numbered, offsets, ["_pid", *group])
+    return (joined.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_pid", "_local", "_offset"))
+
+
+# Largest group, in rows, numbered by one task with a window; above it the ranking is
+# split across tasks by full_rank.  A task sorts a few million narrow rows in memory
+# comfortably.
+WINDOW_MAX_GROUP_ROWS = 2_000_000
+
+
+def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                       rank_col: str = "rank", largest_group: int | None = None,
+                       max_group_rows: int = WINDOW_MAX_GROUP_ROWS) -> DataFrame:
+    """Number rows from 1 within each group, choosing the plan by the largest group's size.
+
+    The size is measured (one aggregation job) unless the caller already knows it.  Small
+    enough groups use a window, which sorts each group in one task; larger ones use
+    :func:`full_rank`.
+    """
+    group = list(group)
+    if largest_group is None:
+        sizes = df.groupBy(*group).count() if group else df.select(F.count("*").alias("count"))
+        largest_group = sizes.agg(F.max("count").alias("m")).first().m or 0
+    if largest_group > max_group_rows:
+        return full_rank(df, group, order, rank_col)
+    w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w).cast("long"))

@@ -18,7 +18,8 @@ from market_movers.operators.joins import join_dimension
 from market_movers.operators.listing import listed_names, listed_symbols
 from market_movers.operators.periods import (
     default_window, latest_session, period_endpoints)
-from market_movers.operators.ranking import gain_order, top_k, top_k_per_group
+from market_movers.operators.ranking import (
+    gain_order, rank_within_groups, top_k, top_k_per_group)
 from market_movers.plans.common import as_date, materialise
 from market_movers.session import work_dir
 from market_movers.sources import reports, tables
@@ -132,16 +133,25 @@ def relative_strength(history: DataFrame, listing: DataFrame, start=None, end=No
                       sessions: int = 30, series: str = EQUITY) -> DataFrame:
     """Every qualifying symbol's period gain against the mean of all of them, ranked.
 
-    The two global windows see one row per qualifying symbol (bounded by the listing).
+    The mean is one aggregate; the ranking is numbered by :func:`rank_within_groups`,
+    which splits the symbols across tasks once they are too many for one.  percentile counts the symbols with a strictly smaller relative
+    gain: with ranks descending, those are the ones after the last of its ties.
     """
     start, end = resolve_period(history, start, end, sessions)
     rows = history.where(F.col("series") == series).drop("series")
     gains = qualifying_gains(rows, listing, start, end, sessions).where(F.col("gain").isNotNull())
-    with_market = gains.withColumn("relative", F.col("gain") - F.avg("gain").over(Window.partitionBy()))
-    by_rank = Window.orderBy(F.col("relative").desc(), F.col("symbol"))
-    return with_market.select(
-        F.row_number().over(by_rank).cast("long").alias("rank"), "symbol", "gain", "relative",
-        F.coalesce(F.percent_rank().over(Window.orderBy("relative")), F.lit(0.0)).alias("percentile"))
+    stats = gains.agg(F.avg("gain").alias("m"), F.count("*").alias("n")).first()
+    if not stats.n:
+        return gains.select(F.lit(1).cast("long").alias("rank"), "symbol", "gain",
+                            F.col("gain").alias("relative"), F.lit(0.0).alias("percentile")).limit(0)
+    rel = gains.select("symbol", "gain", (F.col("gain") - F.lit(stats.m)).alias("relative"))
+    ranked = rank_within_groups(rel, [], [F.col("relative").desc(), F.col("symbol").asc()],
+                                largest_group=stats.n)
+    last_of_tie = ranked.groupBy("relative").agg(F.max("rank").alias("_last"))
+    pct = (F.lit(stats.n) - F.col("_last")) / F.lit(max(stats.n - 1, 1))
+    return ranked.join(last_of_tie, "relative").select(
+        "rank", "symbol", "gain", "relative",
+        (pct if stats.n > 1 else F.lit(0.0)).cast("double").alias("percentile"))
 
 
 # --- per series, frequency, rolling windows -------------------------------------------------
@@ -204,15 +214,18 @@ def rolling_period_gainers(history: DataFrame, listing: DataFrame, sessions: int
 # --- every quote ----------------------------------------------------------------------------
 
 def intraday_gains(history: DataFrame) -> DataFrame:
-    """Gain of every clean quote, all series, with its rank among the session's EQ quotes."""
-    # Clustering by (trade_date, series) first lets the cleaning aggregation and the rank
-    # window share one shuffle.
-    rows = clean_history(history.repartition("trade_date", "series")).select(
+    """Gain of every clean quote, all series, with its rank among the session's EQ quotes.
+
+    The session rank covers every EQ quote of a session; :func:`rank_within_groups` uses a
+    window per session while sessions are of a size one task can sort, and splits them
+    across tasks beyond that.
+    """
+    rows = clean_history(history).select(
         "symbol", "trade_date", "series", gain("open_price", "close_price").alias("gain"))
-    w = Window.partitionBy("trade_date", "series").orderBy(*gain_order(True))
-    return rows.withColumn(
-        "session_rank",
-        F.when(F.col("series") == EQUITY, F.row_number().over(w).cast("long")))
+    eq = rank_within_groups(rows.where(F.col("series") == EQUITY), ["trade_date"],
+                            gain_order(True), rank_col="session_rank")
+    others = rows.where(F.col("series") != EQUITY).withColumn("session_rank", F.lit(None).cast("long"))
+    return eq.select(*others.columns).unionByName(others)
 
 
 def large_moves(history: DataFrame, listing: DataFrame, threshold: float = 0.1) -> DataFrame:
