@@ -53,3 +53,8 @@ def session_text(col) -> Column:
 def weekday_name(col) -> Column:
     """English day name, e.g. Saturday."""
     return F.date_format(_c(col), "EEEE")
+
+
+def utc_date(col) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(col)) / 86400).cast("int"))

@@ -70,15 +70,13 @@ def full_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], rank
     order total (end with a unique key).
     """
     from market_movers.operators.joins import join_dimension
-    from market_movers.session import shared_root
+    from market_movers.session import checkpoint
     spark = df.sparkSession
-    shared_root(spark)
     group = list(group)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-              .sortWithinPartitions(*[F.col(g) for g in group], *order)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    staged = checkpoint(df.repartitionByRange(n, *[F.col(g) for g in group], *order)
+                        .sortWithinPartitions(*[F.col(g) for g in group], *order)
+                        .withColumn("_pid", F.spark_partition_id()))
     schema = T.StructType(staged.schema.fields + [T.StructField("_local", T.LongType(), False)])
     numbered = staged.mapInPandas(_local_numbers(group), schema)
     counts = staged.groupBy("_pid", *group).agg(F.count("*").alias("_n"))

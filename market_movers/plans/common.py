@@ -22,6 +22,5 @@ def materialise(df: DataFrame) -> DataFrame:
     Used where a result is both written and returned, so it is computed once and a lost
     executor's share is re-read rather than recomputed from the sources.
     """
-    from market_movers.session import shared_root
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from market_movers.session import checkpoint
+    return checkpoint(df)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI arithmetic (errors instead of silent overflow),
 # adaptive execution for runtime re-planning, skew splitting and partition coalescing,
@@ -68,3 +68,13 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/market_movers/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder.
+
+    The data is written once; later uses read it back instead of recomputing it from the
+    sources, and a lost executor's share is re-read from the shared folder.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -55,10 +55,9 @@ def replace_sessions(spark: SparkSession, rows: DataFrame, path: str, sessions)
     twice.  Sessions with rows are replaced by one dynamic-overwrite job; sessions without
     rows are emptied.  ``sessions`` is the small list of dates being replaced.
     """
-    from market_movers.session import shared_root
-    shared_root(spark)
+    from market_movers.session import checkpoint
     sessions = sorted(set(sessions))
-    rows = rows.checkpoint(eager=True)
+    rows = checkpoint(rows)
     counts = {r.trade_date: r["count"] for r in rows.groupBy("trade_date").count().collect()}
     counts = {d: counts.get(d, 0) for d in sorted(set(sessions) | set(counts))}
     present = {d for d, n in counts.items() if n}

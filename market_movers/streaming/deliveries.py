@@ -31,6 +31,7 @@ from market_movers.operators import landing as lnd
 from market_movers.operators.joins import join_dimension
 from market_movers.operators.listing import listed_names
 from market_movers.operators.ranking import gain_order, top_k_per_group
+from market_movers.session import checkpoint
 from market_movers.sources import history_store
 
 OUTPUTS = ("history", "top_gainers", "breadth", "load_counts")
@@ -102,7 +103,7 @@ class DeliveryProcessor:
 
         session_lines = lnd.lines_of(changed, self.lines)
         quotes = lnd.accepted_quotes(session_lines).select(*history_store.HISTORY_COLUMNS)
-        quotes = quotes.checkpoint(eager=True) if changed_dates else quotes
+        quotes = checkpoint(quotes) if changed_dates else quotes
 
         if "history" in self.t.outputs and changed_dates:
             history_store.replace_sessions(spark, quotes, p["history"], changed_dates)
