@@ -26,6 +26,8 @@ JOBS = {
     "top_gainer_frequency": rankings.run_top_gainer_frequency,
     "rolling_period_gainers": rankings.run_rolling_period_gainers,
     "large_moves": rankings.run_large_moves,
+    "monthly_top_gainers": rankings.run_monthly_top_gainers,
+    "liquid_top_gainers": rankings.run_liquid_top_gainers,
     # loads
     "load_securities_master": loads.run_load_securities_master,
     "master_row_violations": loads.run_master_row_violations,

@@ -104,7 +104,7 @@ def qualifying_gains(equity_rows: DataFrame, listing: DataFrame, start, end,
     clean = clean_history(equity_rows.where(F.col("trade_date").between(s, e)),
                           key=["symbol", "trade_date"])
     per_symbol = period_endpoints(clean, start, end).where(F.col("sessions") == sessions)
-    return per_symbol.join(listed_names(listing), "symbol")
+    return join_dimension(per_symbol, listed_names(listing), "symbol")
 
 
 def rank_period(history: DataFrame, listing: DataFrame, start=None, end=None,
@@ -339,3 +339,68 @@ def run_period_top_gainers_pruned(spark: SparkSession, data_dir: str, start=None
         spark, history, listing, f"{out}/equity_quotes", start, end, sessions, k))
     reports.write_period_report(ranked, f"{out}/report")
     return ranked
+
+
+# --- calendar months and liquid symbols ----------------------------------------------------
+
+def monthly_top_gainers(history: DataFrame, listing: DataFrame, k: int = 25,
+                        series: str = EQUITY) -> DataFrame:
+    """For every calendar month of the history, the period ranking over that month.
+
+    A month's sessions are its distinct trade_dates (any series).  A listed symbol
+    qualifies when it has clean rows on all of them; its gain runs from the open of the
+    month's first session to the close of its last.  Columns: month, rank, name, symbol,
+    gain.  The month table has one row per month and is joined behind a size check.
+    """
+    months = (history.select(F.trunc("trade_date", "month").cast("date").alias("month"), "trade_date")
+              .groupBy("month").agg(F.count_distinct("trade_date").alias("month_sessions"),
+                                    F.min("trade_date").alias("first_day"),
+                                    F.max("trade_date").alias("last_day")))
+    rows = clean_history(history.where(F.col("series") == series).drop("series"),
+                         key=["symbol", "trade_date"])
+    rows = join_dimension(rows.withColumn("month", F.trunc("trade_date", "month").cast("date")),
+                          months, "month")
+    per_month = rows.groupBy("symbol", "month", "month_sessions").agg(
+        F.count("*").alias("quoted"),
+        F.max(F.when(F.col("trade_date") == F.col("first_day"), F.col("open_price"))).alias("start_open"),
+        F.max(F.when(F.col("trade_date") == F.col("last_day"), F.col("close_price"))).alias("end_close"))
+    qualifying = per_month.where(F.col("quoted") == F.col("month_sessions")).select(
+        "symbol", "month", gain("start_open", "end_close").alias("gain"))
+    named = join_dimension(qualifying, listed_names(listing), "symbol")
+    return top_k_per_group(named, ["month"], gain_order(True), k).select(
+        "month", "rank", "name", "symbol", "gain")
+
+
+# Traded value below which a quote is too thin to rank (rupees): one crore.
+MIN_TRADED_VALUE = 10_000_000
+
+
+def liquid_top_gainers(landing: DataFrame, lines: DataFrame, listing: DataFrame, session=None,
+                       k: int = 25, min_traded_value: int = MIN_TRADED_VALUE) -> DataFrame:
+    """The one-session gainer ranking over landed quotes, keeping only quotes that traded at
+    least ``min_traded_value`` rupees, so thinly traded symbols cannot top the list.
+
+    The session defaults to the latest landed session that has lines; quotes are the
+    accepted EQ quotes of its delivery in force.  Columns: rank, name, symbol, gain,
+    traded_value.
+    """
+    from decimal import Decimal
+    from market_movers.operators import landing as lnd
+    from market_movers.plans.loads import latest_landed_session
+    d = as_date(session) if session is not None else latest_landed_session(landing, lines)
+    quotes = lnd.session_quotes(landing, lines, [d], keep_line=True).where(F.col("series") == EQUITY)
+    value = F.trim("line.tottrdval").try_cast("decimal(38,10)").try_cast("decimal(20,2)")
+    liquid = (quotes.select("symbol", gain("open_price", "close_price").alias("gain"),
+                            value.alias("traded_value"))
+              .where(F.col("traded_value") >= F.lit(Decimal(min_traded_value))))
+    named = join_dimension(liquid, listed_names(listing), "symbol")
+    return top_k(named, gain_order(True), k).select("rank", "name", "symbol", "gain", "traded_value")
+
+
+def run_monthly_top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_top_gainers(*_inputs(spark, data_dir))
+
+
+def run_liquid_top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return liquid_top_gainers(tables.landing_files(spark, data_dir), tables.bhav_lines(spark, data_dir),
+                              tables.equity_listing(spark, data_dir))
