@@ -37,3 +37,12 @@ def clean_equity(history: DataFrame, series: str = "EQ", cluster_by: str | None
     if cluster_by:
         rows = rows.repartition(cluster_by)
     return clean_history(rows).drop("series")
+
+
+def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values held by more than one row, with their row count (keys, count).
+
+    A uniqueness check for tables without enforced keys; one aggregation with a map-side
+    partial step, so a key repeated very often costs one row per task.
+    """
+    return df.groupBy(*keys).count().where(F.col("count") > 1)
