@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from market_movers.functions import gain
 from market_movers.operators import landing as lnd
 from market_movers.operators.cleaning import clean_equity
+from market_movers.operators.joins import join_dimension
 from market_movers.operators.ranking import top_k
 from market_movers.sources import tables
 
@@ -43,7 +44,7 @@ def approx_distinct_symbols(history: DataFrame, rsd: float = 0.01, exact_below:
     rows = history.select(F.trunc("trade_date", "month").cast("date").alias("month"), "series", "symbol")
     est = rows.groupBy("month", "series").agg(F.approx_count_distinct("symbol", rsd).alias("symbols"))
     small = est.where(F.col("symbols") < exact_below).select("month", "series")
-    exact = (rows.join(F.broadcast(small), ["month", "series"], "left_semi")
+    exact = (join_dimension(rows, small, ["month", "series"], how="left_semi")
              .groupBy("month", "series").agg(F.count_distinct("symbol").alias("exact")))
     return (est.join(exact, ["month", "series"], "left")
             .select("month", "series", F.coalesce("exact", "symbols").cast("long").alias("symbols")))

@@ -50,16 +50,17 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables and lineage cuts go below it so that every executor can read them
-    after another one is lost.  Only a local session without the setting gets a fresh
-    folder of its own; a cluster session without it is an error, because a
-    machine-local folder would not survive the loss of that machine.
+    after another one is lost.  A checkpoint folder set on the context is used as well.
+    Only a local session with neither gets a fresh folder of its own; a cluster session
+    without one is an error, because a machine-local folder would not survive the loss of
+    that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-        root = tempfile.mkdtemp(prefix="market-movers-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="market-movers-"))
+        root = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -8,13 +8,11 @@ from market_movers.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # Tests run on a local session; a fresh checkpoint folder is set only because none is
-    # configured for them.
+    # Tests run on a local session; when no checkpoint folder is configured the library
+    # takes a fresh local one.
     conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
     session = build_session("market_movers tests", master="local[8]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
     yield session
 
 
