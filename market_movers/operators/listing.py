@@ -36,7 +36,8 @@ def normalised_master(listing: DataFrame) -> DataFrame:
 
     Text fields are trimmed (symbol and series also upper-cased); the three numbers are
     read as decimals and truncated toward zero.  ``problems`` holds field_missing,
-    symbol_too_long, text_too_long and bad_number as they apply.
+    symbol_too_long, text_too_long and bad_number as they apply; ``input`` keeps the row
+    as delivered, for the reject output.
     """
     texts = {"name": "name_of_company", "series": "series",
              "date_of_listing": "date_of_listing", "isin_number": "isin_number"}
@@ -49,6 +50,7 @@ def normalised_master(listing: DataFrame) -> DataFrame:
         *[truncated_int(n).alias(n) for n in numbers],
         trimmed("isin_number").alias("isin_number"),
         *[is_blank(n).alias(f"_blank_{n}") for n in numbers],
+        F.struct(*[F.col(c) for c in listing.columns]).alias("input"),
     )
     missing = F.col("symbol").isNull() | (F.length("symbol") == 0)
     for out in texts:
