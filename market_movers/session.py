@@ -7,12 +7,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on: ANSI arithmetic (errors instead of silent overflow),
-# adaptive execution for runtime re-planning, skew splitting and partition coalescing,
-# UTC session time so landed_at dates never shift, and dynamic partition overwrite so a
-# write replaces only the sessions it carries.
+# Settings the jobs are designed for: ANSI arithmetic (errors instead of silent
+# overflow); adaptive execution for runtime re-planning, skew splitting and partition
+# coalescing; broadcasts decided only on measured sizes (the estimate-based threshold is
+# off, the adaptive one acts on the actual size of a finished stage, and the jobs' own
+# dimension joins count rows first); UTC session time; dynamic partition overwrite so a
+# write replaces only the sessions it carries; and checkpoint files removed once the
+# data they hold is no longer referenced.
 SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
