@@ -1,4 +1,4 @@
-"""Command line: ``python -m market_movers <job> <data_dir> [--out PATH] [--show N]``.
+"""Command line: ``python -m market_movers <job> <data_dir> [--out PATH] [--show N] [--master URL]``.
 
 Runs one job over the tables of a data folder and either writes its result as Parquet
 to ``--out`` or shows the first rows.  Spark settings come from the usual
@@ -19,8 +19,9 @@ def main(argv=None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is absent")
+    parser.add_argument("--master", help="Spark master URL (default: from the Spark configuration)")
     args = parser.parse_args(argv)
-    spark = build_session(f"market_movers {args.job}")
+    spark = build_session(f"market_movers {args.job}", master=args.master)
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
