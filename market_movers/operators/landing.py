@@ -52,12 +52,16 @@ def latest_deliveries(landing: DataFrame) -> DataFrame:
         "trade_date", "delivery_id", "landed_at")
 
 
-def lines_of(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+def lines_of(deliveries: DataFrame, lines: DataFrame, delivery_ids=None) -> DataFrame:
     """The lines of the given deliveries, tagged with their trade_date.
 
     The manifest side is joined by delivery_id behind a size check, so the lines are
-    never shuffled to find their session.
+    never shuffled to find their session.  When the caller knows the (few) delivery ids,
+    they are also applied as a filter that reaches the Parquet scan, so row groups of
+    other deliveries are skipped instead of read and joined away.
     """
+    if delivery_ids is not None:
+        lines = lines.where(F.col("delivery_id").isin(list(delivery_ids)))
     return join_dimension(lines, deliveries.select("delivery_id", "trade_date"), "delivery_id")
 
 
@@ -166,8 +170,11 @@ def session_quotes(landing: DataFrame, lines: DataFrame, sessions=None,
     of dates; the filter applies to the small manifest before the lines are touched.
     """
     latest = latest_deliveries(landing)
+    ids = None
     if sessions is not None:
         latest = latest.where(F.col("trade_date").isin(list(sessions)))
-    quotes = accepted_quotes(lines_of(latest, lines), keep_line)
+        # One delivery per requested session: few enough to filter the scan by.
+        ids = [r.delivery_id for r in latest.select("delivery_id").collect()]
+    quotes = accepted_quotes(lines_of(latest, lines, ids), keep_line)
     return quotes.select("symbol", "trade_date", "series", "open_price", "close_price",
                          *(["delivery_id", "line"] if keep_line else []))

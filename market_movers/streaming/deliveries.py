@@ -12,6 +12,10 @@ file_name, folder, landed_at).  Each micro-batch is handled by ``foreachBatch``:
 3. the derived tables kept by the job (price history, per-session top gainers, market
    breadth, load counts) have exactly those sessions' partitions replaced.
 
+There is no event-time watermark: a re-sent file may land any time after its session
+and must still replace it, so no state can be expired by lateness.  The state kept is
+the manifest itself, one small row per delivered file.
+
 The stream's checkpoint records which manifest files each batch consumed, and every
 write of a batch is keyed by the batch id or by session, so a restart after a stop
 neither loses nor repeats a delivery.  The lines of a delivery are looked up by
@@ -95,13 +99,15 @@ class DeliveryProcessor:
                             "trade_date", "left")
                    .where(F.col("old_id").isNull() | (F.col("old_id") != F.col("delivery_id")))
                    .select("trade_date", "delivery_id", "landed_at"))
-        changed_dates = [r.trade_date for r in changed.select("trade_date").collect()]
+        changed_rows = changed.select("trade_date", "delivery_id").collect()
+        changed_dates = [r.trade_date for r in changed_rows]
+        changed_ids = [r.delivery_id for r in changed_rows]
         touched_dates = sorted({r.trade_date for r in named.where(F.col("trade_date").isNotNull())
                                 .select("trade_date").distinct().collect()} | set(changed_dates))
         if not touched_dates:
             return
 
-        session_lines = lnd.lines_of(changed, self.lines)
+        session_lines = lnd.lines_of(changed, self.lines, changed_ids)
         quotes = lnd.accepted_quotes(session_lines).select(*history_store.HISTORY_COLUMNS)
         quotes = checkpoint(quotes) if changed_dates else quotes
 
@@ -133,7 +139,8 @@ class DeliveryProcessor:
         session_seen = seen.where(F.col("trade_date").isin(dates))
         counts = session_seen.groupBy("trade_date").agg(F.count("*").alias("deliveries"))
         force = now.where(F.col("trade_date").isin(dates))
-        force_lines = lnd.lines_of(force, self.lines)
+        force_ids = [r.delivery_id for r in force.select("delivery_id").collect()]
+        force_lines = lnd.lines_of(force, self.lines, force_ids)
         accepted = lnd.accepted_quotes(force_lines).groupBy("trade_date").agg(
             F.count("*").alias("accepted"))
         rejected = lnd.rejected_line_counts(force_lines).join(
