@@ -9,13 +9,11 @@ map-side partial aggregation.
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from market_movers.functions import (
-    decimal_number, gain, ratio, ratio_minus_one, whole_number)
+from market_movers.functions import decimal_number, ratio, ratio_minus_one, whole_number
 from market_movers.operators import landing as lnd
 from market_movers.operators.cleaning import clean_equity
 from market_movers.operators.joins import join_dimension
