@@ -28,6 +28,7 @@ JOBS = {
     "large_moves": rankings.run_large_moves,
     "monthly_top_gainers": rankings.run_monthly_top_gainers,
     "liquid_top_gainers": rankings.run_liquid_top_gainers,
+    "top_gap_ups": rankings.run_top_gap_ups,
     # loads
     "load_securities_master": loads.run_load_securities_master,
     "master_row_violations": loads.run_master_row_violations,

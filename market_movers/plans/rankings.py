@@ -404,3 +404,32 @@ def run_monthly_top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_liquid_top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquid_top_gainers(tables.landing_files(spark, data_dir), tables.bhav_lines(spark, data_dir),
                               tables.equity_listing(spark, data_dir))
+
+
+def top_gap_ups(history: DataFrame, listing: DataFrame, session=None, k: int = 25) -> DataFrame:
+    """Listed EQ symbols that opened furthest above their previous close on one session.
+
+    gap = open / previous close - 1 against the symbol's latest earlier clean EQ row
+    (sessions it missed are skipped); null when the previous close is 0, ranked last.
+    The previous row is found by an aggregation (latest date before the session per
+    symbol) rather than a window over each symbol's whole history.  Columns: rank, name,
+    symbol, gap, previous_date.
+    """
+    from market_movers.functions import ratio_minus_one
+    if session is None:
+        session = latest_session(history)
+    d = F.lit(as_date(session)).cast("date")
+    rows = clean_equity(history.where(F.col("trade_date") <= d))
+    prev = rows.where(F.col("trade_date") < d).groupBy("symbol").agg(
+        F.max(F.struct("trade_date", "close_price")).alias("p"))
+    today = rows.where(F.col("trade_date") == d).select("symbol", "open_price")
+    moves = today.join(prev, "symbol").select(
+        "symbol", ratio_minus_one("open_price", "p.close_price").alias("gap"),
+        F.col("p.trade_date").alias("previous_date"))
+    named = join_dimension(moves, listed_names(listing), "symbol")
+    return top_k(named, gain_order(True, value="gap"), k).select(
+        "rank", "name", "symbol", "gap", "previous_date")
+
+
+def run_top_gap_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_gap_ups(*_inputs(spark, data_dir))
