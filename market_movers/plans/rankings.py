@@ -74,10 +74,12 @@ def rank_each_session(history: DataFrame, listing: DataFrame, start=None, end=No
 
 
 def daily_top_gainers(history, listing, start=None, end=None, k=25, series=EQUITY):
+    """Per session of the window (default: the 30 latest), the k best gainers."""
     return rank_each_session(history, listing, start, end, k, series, descending=True)
 
 
 def daily_top_losers(history, listing, start=None, end=None, k=25, series=EQUITY):
+    """Per session of the window (default: the 30 latest), the k worst gainers."""
     return rank_each_session(history, listing, start, end, k, series, descending=False)
 
 
@@ -122,10 +124,12 @@ def rank_period(history: DataFrame, listing: DataFrame, start=None, end=None,
 
 
 def period_top_gainers(history, listing, start=None, end=None, sessions=30, k=25, series=EQUITY):
+    """The k best start-open to end-close gains among symbols quoted on every session."""
     return rank_period(history, listing, start, end, sessions, k, series, descending=True)
 
 
 def period_top_losers(history, listing, start=None, end=None, sessions=30, k=25, series=EQUITY):
+    """The k worst start-open to end-close gains among symbols quoted on every session."""
     return rank_period(history, listing, start, end, sessions, k, series, descending=False)
 
 
