@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_movers import schemas
@@ -51,22 +51,22 @@ def empty_sessions(spark: SparkSession, path: str, schema, dates, partition: str
 def replace_sessions(spark: SparkSession, rows: DataFrame, path: str, sessions) -> dict:
     """Make each of ``sessions`` hold exactly its rows in ``rows``.
 
-    Returns {"rows": rows written, "dates": sessions that received rows}.  Both are
-    observed while the single dynamic-overwrite write runs, so the rows are computed
-    once.  Sessions of ``sessions`` that received no rows are then emptied.
+    Returns {"rows": rows written, "dates": sessions that received rows}.  The rows are
+    checkpointed once, so counting them per session (one small job whose result has a
+    row per session) and writing them (one dynamic-overwrite job) do not compute them
+    twice.  Sessions of ``sessions`` that received no rows are then emptied.
     ``sessions`` is the small list of dates being replaced.
     """
+    from market_movers.session import checkpoint
     sessions = sorted(set(sessions))
-    observation = Observation(f"replace_{uuid.uuid4().hex[:8]}")
-    observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"),
-                            F.collect_set("trade_date").alias("dates"))
-    write_sessions(observed, path)
-    metrics = observation.get
-    present = set(metrics.get("dates") or [])
-    empty = [d for d in sessions if d not in present]
+    rows = checkpoint(rows)
+    counts = {r.trade_date: r["count"] for r in rows.groupBy("trade_date").count().collect()}
+    if counts:
+        write_sessions(rows, path)
+    empty = [d for d in sessions if d not in counts]
     if empty and table_exists(spark, path):
         empty_sessions(spark, path, rows.schema, empty)
-    return {"rows": int(metrics.get("rows") or 0), "dates": present}
+    return {"rows": int(sum(counts.values())), "dates": set(counts)}
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
