@@ -183,3 +183,63 @@ def read_output(spark: SparkSession, tables: DeliveryTables, name: str) -> DataF
                        "latest_landed_at timestamp, accepted long, rejected long",
     }[name]
     return spark.createDataFrame([], empty)
+
+
+def archive_stream(spark: SparkSession, landing_root: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of manifest records for files landing below ``landing_root``.
+
+    The file source lists new files once each; only their path and modification time
+    are selected, so file contents are not read here.
+    """
+    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+              .schema("path string, modificationTime timestamp, length long, content binary"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    parts = F.split("path", "/")
+    return reader.load(landing_root).select(
+        F.xxhash64("path", "modificationTime").alias("delivery_id"),
+        F.element_at(parts, -1).alias("file_name"),
+        F.concat_ws("/", F.element_at(parts, -3), F.element_at(parts, -2)).alias("folder"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("path"))
+
+
+class ArchiveProcessor:
+    """``foreachBatch`` handler for a stream of landed archives: unzips the batch's
+    session archives into the lines table (keyed by delivery, so a replayed batch
+    rewrites the same rows), then hands the batch to :class:`DeliveryProcessor`."""
+
+    def __init__(self, listing: DataFrame | None, tables: DeliveryTables):
+        self.listing = listing
+        self.t = tables
+        self.lines_path = f"{tables.root.rstrip('/')}/lines"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from market_movers.functions import SESSION_FILE_PATTERN
+        from market_movers.sources.files import unzip_lines
+        spark = batch.sparkSession
+        paths = [r.path for r in batch.where(F.col("file_name").rlike(SESSION_FILE_PATTERN))
+                 .select("path").collect()]
+        if paths:
+            archives = (spark.read.format("binaryFile").load(paths)
+                        .select(F.xxhash64("path", "modificationTime").alias("delivery_id"), "content"))
+            (archives.mapInPandas(unzip_lines, schemas.LINES_RAW)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("delivery_id").parquet(self.lines_path))
+        lines = (spark.read.schema(schemas.LINES_RAW).parquet(self.lines_path)
+                 if history_store.table_exists(spark, self.lines_path)
+                 else spark.createDataFrame([], schemas.LINES_RAW))
+        DeliveryProcessor(lines, self.listing, self.t)(batch.drop("path"), batch_id)
+
+
+def follow_landing_folder(spark: SparkSession, landing_root: str, tables: DeliveryTables,
+                          listing: DataFrame | None = None, available_now: bool = True,
+                          processing_time: str | None = None, max_files_per_trigger: int | None = None):
+    """Follow a landing folder of zipped quote files; returns the StreamingQuery."""
+    stream = archive_stream(spark, landing_root, max_files_per_trigger)
+    writer = (stream.writeStream.foreachBatch(ArchiveProcessor(listing, tables))
+              .option("checkpointLocation", tables.paths["checkpoint"]))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=processing_time or "1 minute")
+    return writer.start()

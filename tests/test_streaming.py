@@ -58,3 +58,41 @@ def test_stream_matches_batch_and_resumes(spark, small_dir, scratch):
     counts = {r.trade_date: r for r in read_output(spark, t, "load_counts").collect()}
     latest = {r.trade_date: r.delivery_id for r in lnd.latest_deliveries(manifest).collect()}
     assert {d: r.latest_delivery_id for d, r in counts.items()} == latest
+
+
+def test_following_a_folder_of_archives(spark, scratch):
+    import csv
+    import io
+    import zipfile
+    import datetime as dt
+    from market_movers.streaming.deliveries import follow_landing_folder
+
+    def archive(name, rows):
+        # Made-up quotes for the test.
+        path = os.path.join(scratch, "landing", "2024", "JAN", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        buf = io.StringIO()
+        w = csv.writer(buf)
+        w.writerow(["SYMBOL", "SERIES", "OPEN", "HIGH", "LOW", "CLOSE"])
+        for r in rows:
+            w.writerow(r)
+        with zipfile.ZipFile(path, "w") as zf:
+            zf.writestr(name[:-4], buf.getvalue())
+
+    root = os.path.join(scratch, "state")
+    t = DeliveryTables(root, ("history", "breadth"))
+
+    def run():
+        q = follow_landing_folder(spark, os.path.join(scratch, "landing"), t)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    archive("cm04JAN2024bhav.csv.zip", [["AAA", "EQ", "10", "12", "9", "11"], ["BBB", "EQ", "5", "5", "4", "4"]])
+    run()
+    archive("cm05JAN2024bhav.csv.zip", [["AAA", "EQ", "11", "12", "10", "10.5"]])
+    run()
+    got = sorted((r.symbol, r.trade_date, float(r.close_price)) for r in read_output(spark, t, "history").collect())
+    assert got == [("AAA", dt.date(2024, 1, 4), 11.0), ("AAA", dt.date(2024, 1, 5), 10.5),
+                   ("BBB", dt.date(2024, 1, 4), 4.0)]
+    breadth = {r.trade_date: (r.advancers, r.decliners) for r in read_output(spark, t, "breadth").collect()}
+    assert breadth == {dt.date(2024, 1, 4): (1, 1), dt.date(2024, 1, 5): (0, 1)}
