@@ -13,25 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_movers import schemas
 from market_movers.functions import SESSION_FILE_PATTERN
 from market_movers.operators.joins import join_dimension
 from market_movers.session import checkpoint
 from market_movers.sources import files, history_store, tables
 
 
-def landed_files(spark: SparkSession, landing_root: str) -> DataFrame:
-    """The manifest of every file below ``landing_root`` (content not read) with its path."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-               .load(landing_root).select("path", "modificationTime"))
-    parts = F.split("path", "/")
-    return listing.select(
-        F.xxhash64("path", "modificationTime").alias("delivery_id"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.concat_ws("/", F.element_at(parts, -3), F.element_at(parts, -2)).alias("folder"),
-        F.col("modificationTime").alias("landed_at"), "path")
-
-
 def ingest_landing_folder(spark: SparkSession, landing_root: str, data_dir: str) -> DataFrame:
     """Add the deliveries not yet in ``data_dir`` to its manifest and lines tables.
 
@@ -40,7 +27,7 @@ def ingest_landing_folder(spark: SparkSession, landing_root: str, data_dir: str)
     """
     manifest_path = tables.table_path(data_dir, "landing_files")
     lines_path = tables.table_path(data_dir, "bhav_lines")
-    found = landed_files(spark, landing_root)
+    found = files.landed_files(spark, landing_root)
     if history_store.table_exists(spark, manifest_path):
         known = spark.read.parquet(manifest_path).select("delivery_id")
         found = join_dimension(found, known, "delivery_id", how="left_anti")
@@ -49,10 +36,7 @@ def ingest_landing_folder(spark: SparkSession, landing_root: str, data_dir: str)
     archive_paths = [r.path for r in new.where(F.col("file_name").rlike(SESSION_FILE_PATTERN))
                      .select("path").collect()]
     if archive_paths:
-        archives = (spark.read.format("binaryFile").load(archive_paths)
-                    .select(F.xxhash64("path", "modificationTime").alias("delivery_id"), "content"))
-        lines = archives.mapInPandas(files.unzip_lines, schemas.LINES_RAW)
-        lines.write.mode("append").parquet(lines_path)
+        files.archive_lines(spark, archive_paths).write.mode("append").parquet(lines_path)
     added = new.drop("path")
     added.write.mode("append").parquet(manifest_path)
     return added

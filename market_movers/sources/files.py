@@ -54,22 +54,37 @@ def unzip_lines(batches):
         yield pd.DataFrame(out, columns=["delivery_id"] + LINE_FIELDS)
 
 
-def scan_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(landing manifest, lines) for every file below ``root``.
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file below ``root``: delivery_id, file_name, folder, landed_at, path.
 
-    The manifest has one row per file: delivery_id (a hash of path and modification
-    time, so a re-sent file is a new delivery), file_name, folder (the two parent
-    folders, <YYYY>/<MON>) and landed_at (modification time).  Lines are read only from
-    files named as session archives; a corrupt archive fails the job.
+    delivery_id hashes path and modification time, so a re-sent file is a new delivery;
+    folder is the two parent folders (<YYYY>/<MON>); landed_at is the modification time.
+    File contents are not read.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-             .select("path", "modificationTime"))
-    manifest = files.select(
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+               .load(root).select("path", "modificationTime"))
+    parts = F.split("path", "/")
+    return listing.select(
         F.xxhash64("path", "modificationTime").alias("delivery_id"),
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.concat_ws("/", F.element_at(F.split("path", "/"), -3),
-                    F.element_at(F.split("path", "/"), -2)).alias("folder"),
+        F.element_at(parts, -1).alias("file_name"),
+        F.concat_ws("/", F.element_at(parts, -3), F.element_at(parts, -2)).alias("folder"),
         F.col("modificationTime").alias("landed_at"), "path")
+
+
+def archive_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of the given session archives, one task per archive."""
+    archives = (spark.read.format("binaryFile").load(paths)
+                .select(F.xxhash64("path", "modificationTime").alias("delivery_id"), "content"))
+    return archives.mapInPandas(unzip_lines, schemas.LINES_RAW)
+
+
+def scan_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(landing manifest, lines) for every file below ``root``.
+
+    Lines are read only from files named as session archives; a corrupt archive fails
+    the job.
+    """
+    manifest = landed_files(spark, root)
     archives = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
                 .select(F.xxhash64("path", "modificationTime").alias("delivery_id"),
                         F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")

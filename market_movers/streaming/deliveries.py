@@ -217,14 +217,12 @@ class ArchiveProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from market_movers.functions import SESSION_FILE_PATTERN
-        from market_movers.sources.files import unzip_lines
+        from market_movers.sources.files import archive_lines
         spark = batch.sparkSession
         paths = [r.path for r in batch.where(F.col("file_name").rlike(SESSION_FILE_PATTERN))
                  .select("path").collect()]
         if paths:
-            archives = (spark.read.format("binaryFile").load(paths)
-                        .select(F.xxhash64("path", "modificationTime").alias("delivery_id"), "content"))
-            (archives.mapInPandas(unzip_lines, schemas.LINES_RAW)
+            (archive_lines(spark, paths)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("delivery_id").parquet(self.lines_path))
         lines = (spark.read.schema(schemas.LINES_RAW).parquet(self.lines_path)
