@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # overflow); adaptive execution for runtime re-planning, skew splitting and partition
 # coalescing; broadcasts decided only on measured sizes (the estimate-based threshold is
 # off, the adaptive one acts on the actual size of a finished stage, and the jobs' own
-# dimension joins count rows first); UTC session time; dynamic partition overwrite so a
+# dimension joins measure sizes first); UTC session time; dynamic partition overwrite so a
 # write replaces only the sessions it carries; and checkpoint files removed once the
 # data they hold is no longer referenced.
 SESSION_DEFAULTS = {
