@@ -11,7 +11,7 @@ from market_movers.functions import gain
 
 
 def latest_sessions(history: DataFrame, n: int) -> list[dt.date]:
-    """The n latest distinct trade_dates, newest first (at most n values reach the driver)."""
+    """The n latest distinct trade_dates, newest first (at most n values reach the Spark driver)."""
     rows = (history.select("trade_date").distinct()
             .orderBy(F.col("trade_date").desc()).limit(n).collect())
     return [r.trade_date for r in rows]

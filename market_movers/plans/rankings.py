@@ -226,8 +226,11 @@ def intraday_gains(history: DataFrame) -> DataFrame:
     """
     rows = clean_history(history).select(
         "symbol", "trade_date", "series", gain("open_price", "close_price").alias("gain"))
+    # The stored EQ rows per session bound the clean ones; counting them reads two columns.
+    largest = (history.where(F.col("series") == EQUITY).groupBy("trade_date").count()
+               .agg(F.max("count").alias("m")).first().m or 0)
     eq = rank_within_groups(rows.where(F.col("series") == EQUITY), ["trade_date"],
-                            gain_order(True), rank_col="session_rank")
+                            gain_order(True), rank_col="session_rank", largest_group=largest)
     others = rows.where(F.col("series") != EQUITY).withColumn("session_rank", F.lit(None).cast("long"))
     return eq.select(*others.columns).unionByName(others)
 
