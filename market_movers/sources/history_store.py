@@ -48,18 +48,21 @@ def empty_sessions(spark: SparkSession, path: str, schema, dates, partition: str
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def replace_sessions(spark: SparkSession, rows: DataFrame, path: str, sessions) -> dict:
+def replace_sessions(spark: SparkSession, rows: DataFrame, path: str, sessions,
+                     cheap_to_recompute: bool = False) -> dict:
     """Make each of ``sessions`` hold exactly its rows in ``rows``.
 
     Returns {"rows": rows written, "dates": sessions that received rows}.  The rows are
     checkpointed once, so counting them per session (one small job whose result has a
     row per session) and writing them (one dynamic-overwrite job) do not compute them
-    twice.  Sessions of ``sessions`` that received no rows are then emptied.
+    twice (``cheap_to_recompute`` skips that when the rows come from data already
+    materialised).  Sessions of ``sessions`` that received no rows are then emptied.
     ``sessions`` is the small list of dates being replaced.
     """
     from market_movers.session import checkpoint
     sessions = sorted(set(sessions))
-    rows = checkpoint(rows)
+    if not cheap_to_recompute:
+        rows = checkpoint(rows)
     counts = {r.trade_date: r["count"] for r in rows.groupBy("trade_date").count().collect()}
     if counts:
         write_sessions(rows, path)
