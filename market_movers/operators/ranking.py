@@ -41,18 +41,35 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def _local_numbers(group: list[str]):
     """mapInPandas step: number each partition's rows within their group, in arrival order.
 
-    The partition arrives sorted by group and order, so a running counter per group is the
-    row's position among that group's rows in this partition.
+    The partition arrives sorted by group and order, so each group is a contiguous run
+    and a row's running count within its run is its position among the group's rows in
+    this partition.  Each Arrow batch is numbered with a vectorised cumulative count;
+    only the run that continues from the previous batch needs that batch's last count
+    added.
     """
+    def key_at(pdf, i):
+        return tuple(None if v != v else v for v in pdf[group].iloc[i].tolist())
+
     def run(batches):
-        seen: dict = {}
+        last_key, last_count, total = None, 0, 0
         for pdf in batches:
-            keys = list(zip(*[pdf[g] for g in group])) if group else [()] * len(pdf)
-            numbers = []
-            for key in keys:
-                seen[key] = seen.get(key, 0) + 1
-                numbers.append(seen[key])
-            pdf["_local"] = numbers
+            if pdf.empty:
+                continue
+            if not group:
+                pdf["_local"] = range(total + 1, total + len(pdf) + 1)
+                total += len(pdf)
+                yield pdf
+                continue
+            local = (pdf.groupby(group, dropna=False, sort=False).cumcount() + 1).to_numpy()
+            first = key_at(pdf, 0)
+            if first == last_key:
+                # The continuing run is the batch's first run: it ends where the count
+                # restarts at 1.
+                restarts = (local[1:] == 1).nonzero()[0]
+                run_length = int(restarts[0]) + 1 if len(restarts) else len(local)
+                local[:run_length] += last_count
+            pdf["_local"] = local
+            last_key, last_count = key_at(pdf, len(pdf) - 1), int(local[-1])
             yield pdf
     return run
 

@@ -27,3 +27,18 @@ def test_full_rank_without_groups(spark):
     got = full_rank(df, [], [F.col("v").desc(), F.col("id")], partitions=8)
     expected = df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("v").desc(), "id")))
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_numbering_continues_across_arrow_batches(spark):
+    # Small Arrow batches force each partition's groups to span several batches.
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        df = spark.range(500).select((F.col("id") % 3).alias("g"), F.col("id"),
+                                     (F.col("id") % 11).alias("v"))
+        order = [F.col("v").desc(), F.col("id")]
+        got = full_rank(df, ["g"], order, partitions=4)
+        expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+        assert got.exceptAll(expected.select(*got.columns)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
