@@ -21,7 +21,7 @@ from market_movers.operators.periods import (
 from market_movers.operators.ranking import (
     gain_order, rank_within_groups, top_k, top_k_per_group)
 from market_movers.plans.common import as_date, materialise
-from market_movers.session import work_dir
+from market_movers.session import checkpoint, work_dir
 from market_movers.sources import reports, tables
 
 EQUITY = "EQ"
@@ -143,7 +143,9 @@ def relative_strength(history: DataFrame, listing: DataFrame, start=None, end=No
     """
     start, end = resolve_period(history, start, end, sessions)
     rows = history.where(F.col("series") == series).drop("series")
-    gains = qualifying_gains(rows, listing, start, end, sessions).where(F.col("gain").isNotNull())
+    # One row per qualifying symbol, materialised once for the mean and the ranking.
+    gains = checkpoint(qualifying_gains(rows, listing, start, end, sessions)
+                       .where(F.col("gain").isNotNull()))
     stats = gains.agg(F.avg("gain").alias("m"), F.count("*").alias("n")).first()
     if not stats.n:
         return gains.select(F.lit(1).cast("long").alias("rank"), "symbol", "gain",
