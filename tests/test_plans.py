@@ -43,3 +43,23 @@ def test_period_ranking_scans_the_history_once(spark, small_dir):
     plan = _plan(rankings.period_top_gainers(history, listing, "2023-12-01", "2024-01-12"))
     scans = re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.MULTILINE)
     assert len(scans) == 2  # the history once, the listing once
+
+
+def test_session_lines_filter_reaches_the_scan(spark, small_dir):
+    from market_movers.operators import landing as lnd
+    landing, lines = tables.landing_files(spark, small_dir), tables.bhav_lines(spark, small_dir)
+    latest = lnd.latest_deliveries(landing)
+    ids = [r.delivery_id for r in latest.limit(2).collect()]
+    plan = _plan(lnd.lines_of(latest, lines, ids))
+    pushed = plan.split("PushedFilters")[1].split("\n")[0]
+    assert "In(delivery_id" in pushed
+
+
+def test_dimension_joins_broadcast_only_small_sides(spark, small_dir):
+    from market_movers.operators.joins import join_dimension
+    from market_movers.operators.listing import listed_names
+    history, listing = tables.price_history(spark, small_dir), tables.equity_listing(spark, small_dir)
+    small = _plan(join_dimension(history, listed_names(listing), "symbol"))
+    assert "BroadcastHashJoin" in small
+    big = _plan(join_dimension(history, listed_names(listing), "symbol", max_broadcast_bytes=10))
+    assert "BroadcastExchange" not in big
