@@ -101,11 +101,12 @@ def moving_average_close(history: DataFrame) -> DataFrame:
                       F.sum(F.col("close_price") * 100).over(frame).cast("double") / (100.0 * n))
 
     with_ma = rows.select("symbol", "trade_date", "close_price", ma(20).alias("ma20"), ma(50).alias("ma50"))
-    prev20, prev50 = F.lag("ma20").over(w), F.lag("ma50").over(w)
+    with_prev = with_ma.select("*", F.lag("ma20").over(w).alias("_p20"), F.lag("ma50").over(w).alias("_p50"))
+    prev20, prev50 = F.col("_p20"), F.col("_p50")
     defined = F.col("ma50").isNotNull() & prev50.isNotNull()
     cross = (F.when(defined & (F.col("ma20") > F.col("ma50")) & (prev20 <= prev50), "up")
              .when(defined & (F.col("ma20") < F.col("ma50")) & (prev20 >= prev50), "down"))
-    return with_ma.withColumn("cross", cross)
+    return with_prev.withColumn("cross", cross).drop("_p20", "_p50")
 
 
 def week52_high_low(history: DataFrame, as_of=None) -> DataFrame:
