@@ -164,7 +164,8 @@ def session_coverage(history: DataFrame, start=None, end=None) -> DataFrame:
         h = h.where(F.col("trade_date") <= F.lit(as_date(end)))
     idx = session_index(h)
     total = idx.count()
-    rows = join_dimension(clean_equity(h).select("symbol", "trade_date"), idx, "trade_date")
+    rows = join_dimension(clean_equity(h, cluster_by="symbol").select("symbol", "trade_date"),
+                          idx, "trade_date")
     w = by_symbol("idx")
     gaps = rows.select("symbol", (F.col("idx") - F.lag("idx").over(w) - 1).alias("gap"))
     per_symbol = gaps.groupBy("symbol").agg(
@@ -196,7 +197,8 @@ SEGMENT_SERIES = ["EQ", "BE", "BZ", "SM", "ST"]
 
 def series_migration(history: DataFrame) -> DataFrame:
     """Symbols whose segment series changes between consecutive defined dates."""
-    rows = history.where(F.col("series").isin(SEGMENT_SERIES))
+    # Clustering by symbol lets the per-day aggregation and the window share one shuffle.
+    rows = history.where(F.col("series").isin(SEGMENT_SERIES)).repartition("symbol")
     per_day = (rows.groupBy("symbol", "trade_date")
                .agg(F.min("series").alias("s_lo"), F.max("series").alias("s_hi"))
                .where(F.col("s_lo") == F.col("s_hi")))
