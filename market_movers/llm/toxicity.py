@@ -30,13 +30,15 @@ FUZZY_LENGTH = 5
 REMEMBERED = 300_000
 # Toxic documents of the sample that a term must be in.
 MIN_DOCS = 3
-# What the model reads of a document: the weight of its most telling finding of each kind,
-# how many findings are outside quotations (as a logarithm), and a constant.
-FEATURES = ["direct", "misspelled", "quoted", "amount", "constant"]
-# Prior mean of their weights, for documents unlike those in the training sample, and how
-# firmly it holds.  Quotations are rare in training data, so theirs hardly moves.
-PRIOR = np.array([1.2, 1.0, 0.3, 1.0, -4.5])
-HOLD = np.array([1.0, 30.0, 100.0, 0.3, 0.2])
+# What the model reads of a document: the weight of its most telling finding outside and
+# inside quotations, how many there are outside (as a logarithm), and a constant.
+FEATURES = ["direct", "quoted", "amount", "constant"]
+# A misspelled term counts so much of the term itself.
+MISSPELLED = 0.8
+# Prior mean of the features' weights, for documents unlike those in the training sample,
+# and how firmly it holds.  Quotations are rare in training data, so theirs hardly moves.
+PRIOR = np.array([1.2, 0.3, 1.0, -4.5])
+HOLD = np.array([1.0, 100.0, 0.3, 0.2])
 
 
 class LexiconTrie:
@@ -113,21 +115,20 @@ class Screen:
 
     def __init__(self, trie: LexiconTrie):
         self.trie = trie
-        self.known: dict[str, tuple[int, float]] = {}
+        self.known: dict[str, float] = {}
 
-    def judge(self, word: str) -> tuple[int, float]:
-        """Kind (0 direct, 1 misspelled) and weight, which is 0 for ordinary words."""
+    def weight(self, word: str) -> float:
+        """Weight of a term, spelled right or not; 0 for ordinary words."""
         found = self.known.get(word)
         if found is None:
-            weight = self.trie.exact(word)
-            found = (0, weight) if weight else (1, self.trie.near(word))
+            found = self.trie.exact(word) or MISSPELLED * self.trie.near(word)
             self.known[word] = found
         return found
 
     def suspicious(self, text: str) -> bool:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        return any([self.judge(w)[1] for w in set(TOKEN.findall(text.lower()))])
+        return any([self.weight(w) for w in set(TOKEN.findall(text.lower()))])
 
     def findings(self, texts) -> np.ndarray:
         """The features of every text, one row each."""
@@ -135,14 +136,13 @@ class Screen:
         for row, text in zip(rows, texts):
             if text and self.suspicious(text):
                 for m in TOKEN.finditer(text):
-                    kind, weight = self.judge(m.group().lower())
-                    if weight and quoted(text, m.start(), m.end()):
-                        row[2] = max(row[2], weight)
-                    elif weight:
-                        row[kind] = max(row[kind], weight)
-                        row[3] += 1
-        rows[:, 3] = np.log2(np.maximum(1, rows[:, 3]))
-        rows[:, 4] = 1
+                    weight = self.weight(m.group().lower())
+                    if weight:
+                        inside = quoted(text, m.start(), m.end())
+                        row[int(inside)] = max(row[int(inside)], weight)
+                        row[2] += not inside
+        rows[:, 2] = np.log2(np.maximum(1, rows[:, 2]))
+        rows[:, 3] = 1
         return rows
 
 
