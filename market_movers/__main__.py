@@ -44,11 +44,12 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--tables", help="folder of lasting tables that a load or stream job continues")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is absent")
     parser.add_argument("--master", help="Spark master URL (default: from the Spark configuration)")
     args = parser.parse_args(argv)
     spark = build_session(f"market_movers {args.job}", master=args.master)
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **({"tables_dir": args.tables} if args.tables else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

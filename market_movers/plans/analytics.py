@@ -79,7 +79,7 @@ def session_turnover_by_series(landing: DataFrame, lines: DataFrame) -> DataFram
 def average_traded_price(landing: DataFrame, lines: DataFrame) -> DataFrame:
     """Volume-weighted average price of each landed quote and the close's premium over it."""
     q = _landed_with_fields(landing, lines)
-    avg = F.try_divide((F.col("value") * 100).cast("double"), (F.col("qty") * 100).cast("double"))
+    avg = F.try_divide(F.col("value").cast("double"), F.col("qty").cast("double"))
     avg = F.when(F.col("qty") != 0, avg)
     return q.select("trade_date", "symbol", "series", avg.alias("avg_price"),
                     "close_price").select(

@@ -36,7 +36,10 @@ def ingest_landing_folder(spark: SparkSession, landing_root: str, data_dir: str)
     archive_paths = [r.path for r in new.where(F.col("file_name").rlike(SESSION_FILE_PATTERN))
                      .select("path").collect()]
     if archive_paths:
-        files.archive_lines(spark, archive_paths).write.mode("append").parquet(lines_path)
+        # Keyed by delivery: a rerun after a stop before the manifest was written replaces
+        # the same lines instead of adding them again.
+        history_store.write_sessions(files.archive_lines(spark, archive_paths), lines_path,
+                                     partition="delivery_id")
     added = new.drop("path")
     added.write.mode("append").parquet(manifest_path)
     return added

@@ -17,35 +17,37 @@ from pyspark.sql import functions as F
 from market_movers.functions import gain
 from market_movers.operators.periods import latest_sessions
 from market_movers.operators.returns import by_symbol, close_to_close
+from market_movers.session import checkpoint
 from market_movers.sources import tables
 
 
-def return_profiles(history: DataFrame, sessions: int = 60, min_coverage: float = 0.8) -> DataFrame:
+def return_profiles(history: DataFrame, sessions: int = 60) -> DataFrame:
     """(symbol, features): each EQ symbol's daily returns over the latest ``sessions``
-    sessions as a vector, missing sessions as 0; symbols quoted on fewer than
-    ``min_coverage`` of them are left out."""
+    sessions as a vector, missing sessions as 0."""
     dates = sorted(latest_sessions(history, sessions))
     r = close_to_close(history).where(F.col("trade_date").isin(dates)).select(
         "symbol", "trade_date", F.coalesce("close_return", F.lit(0.0)).alias("r"))
     # Pivot over the known, bounded list of session dates: one column per session.
     wide = r.groupBy("symbol").pivot("trade_date", dates).agg(F.first("r"))
     cols = [str(d) for d in dates]
-    quoted = sum(F.when(F.col(f"`{c}`").isNotNull(), 1).otherwise(0) for c in cols)
-    wide = wide.where(quoted >= min_coverage * len(dates)).fillna(0.0, subset=cols)
+    wide = wide.fillna(0.0, subset=cols)
     return VectorAssembler(inputCols=cols, outputCol="features").transform(wide).select("symbol", "features")
 
 
 def kmeans_return_profiles(history: DataFrame, k: int = 5, sessions: int = 60,
-                           max_iter: int = 50, seed: int = 7) -> DataFrame:
+                           max_iter: int = 1000, seed: int = 7) -> DataFrame:
     """Cluster EQ symbols by their standardised daily return profiles.
 
-    K-means iterates until no centre moves more than its tolerance (or ``max_iter``).
+    K-means iterates until no centre moves more than its tolerance; a fit that has not
+    settled after ``max_iter`` rounds is an error.
     Columns: symbol, cluster, distance (to the assigned centre), cluster_size.
     """
-    profiles = return_profiles(history, sessions)
+    profiles = checkpoint(return_profiles(history, sessions))
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
     km = KMeans(k=k, featuresCol="scaled", predictionCol="cluster", maxIter=max_iter, seed=seed, tol=1e-6)
     model = Pipeline(stages=[scaler, km]).fit(profiles)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not settle in {max_iter} rounds")
     assigned = model.transform(profiles)
     centres = model.stages[-1].clusterCenters()
     spark = history.sparkSession

@@ -41,13 +41,6 @@ def build_session(app_name: str = "market_movers", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs rely on, on an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -81,17 +81,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return "UNABLE_TO_INFER_SCHEMA" in str(e)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The history table at ``path``, read with its declared schema."""
-    return spark.read.schema(schemas.HISTORY).parquet(path).select(*HISTORY_COLUMNS)
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path`` read with ``schema``; no rows if nothing was written yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def stored_sessions(spark: SparkSession, path: str) -> set:
-    """Sessions that already have rows in the table (partition values only)."""
-    if not table_exists(spark, path):
-        return set()
-    return {r.trade_date for r in
-            read_history(spark, path).select("trade_date").distinct().collect()}
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history table at ``path``, read with its declared schema."""
+    return read_stored(spark, path, schemas.HISTORY).select(*HISTORY_COLUMNS)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -107,7 +106,3 @@ def organise_by_date(df: DataFrame, path: str) -> None:
     """
     (df.hint("rebalance", "trade_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("trade_date").parquet(path))
-
-
-def with_date_filter(df: DataFrame, start, end) -> DataFrame:
-    return df.where(F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))

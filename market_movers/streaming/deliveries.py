@@ -24,6 +24,7 @@ delivery_id in the lines table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -74,8 +75,11 @@ def _in_force(seen: DataFrame) -> DataFrame:
 class DeliveryProcessor:
     """The ``foreachBatch`` handler keeping the derived tables current."""
 
-    def __init__(self, lines: DataFrame, listing: DataFrame | None, tables: DeliveryTables):
-        self.lines = lines
+    def __init__(self, lines: DataFrame | Callable[[], DataFrame], listing: DataFrame | None,
+                 tables: DeliveryTables):
+        """``lines`` is called in every batch if it is a function.  A table read once does
+        not show files written later, so a query that keeps running needs a function."""
+        self.open_lines = lines if callable(lines) else lambda: lines
         self.listing = listing
         self.t = tables
 
@@ -107,7 +111,8 @@ class DeliveryProcessor:
         if not touched_dates:
             return
 
-        session_lines = lnd.lines_of(changed, self.lines, changed_ids)
+        lines = self.open_lines()
+        session_lines = lnd.lines_of(changed, lines, changed_ids)
         quotes = lnd.accepted_quotes(session_lines).select(*history_store.HISTORY_COLUMNS)
         quotes = checkpoint(quotes) if changed_dates else quotes
 
@@ -132,15 +137,15 @@ class DeliveryProcessor:
                 F.count(F.when(~up & ~down, 1)).alias("unchanged"))
             history_store.replace_sessions(spark, breadth, p["breadth"], changed_dates)
         if "load_counts" in self.t.outputs:
-            self._load_counts(spark, seen, now, touched_dates)
+            self._load_counts(spark, seen, now, touched_dates, lines)
 
-    def _load_counts(self, spark, seen, now, dates):
+    def _load_counts(self, spark, seen, now, dates, lines):
         p = self.t.paths
         session_seen = seen.where(F.col("trade_date").isin(dates))
         counts = session_seen.groupBy("trade_date").agg(F.count("*").alias("deliveries"))
         force = now.where(F.col("trade_date").isin(dates))
         force_ids = [r.delivery_id for r in force.select("delivery_id").collect()]
-        force_lines = lnd.lines_of(force, self.lines, force_ids)
+        force_lines = lnd.lines_of(force, lines, force_ids)
         accepted = lnd.accepted_quotes(force_lines).groupBy("trade_date").agg(
             F.count("*").alias("accepted"))
         rejected = lnd.rejected_line_counts(force_lines).join(
@@ -154,7 +159,7 @@ class DeliveryProcessor:
         history_store.replace_sessions(spark, row, p["load_counts"], dates)
 
 
-def follow_deliveries(manifest: DataFrame, lines: DataFrame, tables: DeliveryTables,
+def follow_deliveries(manifest: DataFrame, lines: DataFrame | Callable[[], DataFrame], tables: DeliveryTables,
                       listing: DataFrame | None = None, available_now: bool = True,
                       processing_time: str | None = None):
     """Start the delivery-following stream; returns the StreamingQuery.
@@ -172,17 +177,14 @@ def follow_deliveries(manifest: DataFrame, lines: DataFrame, tables: DeliveryTab
 
 def read_output(spark: SparkSession, tables: DeliveryTables, name: str) -> DataFrame:
     """A derived table after the stream has run (empty with its schema if never written)."""
-    path = tables.paths[name]
-    if history_store.table_exists(spark, path):
-        return spark.read.parquet(path)
-    empty = {
+    schema = {
         "history": schemas.HISTORY,
         "top_gainers": "trade_date date, rank long, name string, symbol string, gain double",
         "breadth": "trade_date date, advancers long, decliners long, unchanged long",
         "load_counts": "trade_date date, deliveries long, latest_delivery_id long, "
                        "latest_landed_at timestamp, accepted long, rejected long",
     }[name]
-    return spark.createDataFrame([], empty)
+    return history_store.read_stored(spark, tables.paths[name], schema)
 
 
 def archive_stream(spark: SparkSession, landing_root: str,

@@ -19,31 +19,31 @@ def run_following(spark: SparkSession, data_dir: str, outputs, root: str | None
     manifest = manifest_stream(spark, f"{data_dir.rstrip('/')}/landing_files*.parquet",
                                max_files_per_trigger)
     listing = tables.equity_listing(spark, data_dir) if "top_gainers" in outputs else None
-    q = follow_deliveries(manifest, tables.bhav_lines(spark, data_dir), t, listing)
+    q = follow_deliveries(manifest, lambda: tables.bhav_lines(spark, data_dir), t, listing)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
     return t
 
 
-def run_stream_quote_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = run_following(spark, data_dir, ["history"])
+def run_stream_quote_arrivals(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    t = run_following(spark, data_dir, ["history"], tables_dir)
     return read_output(spark, t, "history").select(
         "symbol", "trade_date", "series", "open_price", "close_price")
 
 
-def run_stream_session_top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = run_following(spark, data_dir, ["top_gainers"])
+def run_stream_session_top_gainers(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    t = run_following(spark, data_dir, ["top_gainers"], tables_dir)
     return read_output(spark, t, "top_gainers").select(
         "trade_date", F.col("rank").cast("long"), "name", "symbol", "gain")
 
 
-def run_stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = run_following(spark, data_dir, ["load_counts"])
+def run_stream_load_counts(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    t = run_following(spark, data_dir, ["load_counts"], tables_dir)
     return read_output(spark, t, "load_counts").select(
         "trade_date", "deliveries", "latest_delivery_id", "latest_landed_at", "accepted", "rejected")
 
 
-def run_stream_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = run_following(spark, data_dir, ["breadth"])
+def run_stream_market_breadth(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    t = run_following(spark, data_dir, ["breadth"], tables_dir)
     return read_output(spark, t, "breadth").select("trade_date", "advancers", "decliners", "unchanged")

@@ -68,3 +68,9 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert ts.select(utc_date("v")).first()[0] == dt.date(2024, 1, 5)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_all_white_space_is_trimmed(spark):
+    from market_movers.functions import trimmed
+    row = spark.createDataFrame([("\u00a0\tA B\u2003\n",)], "x string").select(trimmed("x").alias("x")).first()
+    assert row.x == "A B"

@@ -1,14 +1,16 @@
 """The delivery-following stream ends with the same tables as the batch jobs, whatever
 the arrival batches, and picks up where it stopped after a restart."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from market_movers.operators import landing as lnd
+from market_movers.schemas import LINE_FIELDS
 from market_movers.streaming.deliveries import (
-    DeliveryTables, follow_deliveries, manifest_stream, read_output)
+    DeliveryProcessor, DeliveryTables, follow_deliveries, manifest_stream, read_output)
 from tests.compare import diff
 
 
@@ -96,3 +98,29 @@ def test_following_a_folder_of_archives(spark, scratch):
                    ("BBB", dt.date(2024, 1, 4), 4.0)]
     breadth = {r.trade_date: (r.advancers, r.decliners) for r in read_output(spark, t, "breadth").collect()}
     assert breadth == {dt.date(2024, 1, 4): (1, 1), dt.date(2024, 1, 5): (0, 1)}
+
+
+def test_long_running_handler_sees_lines_that_land_later(spark, scratch):
+    """Made-up deliveries: one session is sent again and another arrives after the first batch."""
+    path = os.path.join(scratch, "lines")
+    fields = ", ".join(f"{c} string" for c in LINE_FIELDS)
+
+    def land(delivery, close, mode):
+        row = {"symbol": "AAA", "series": "EQ", "open": "10", "close": close}
+        spark.createDataFrame([(delivery, *[row.get(c) for c in LINE_FIELDS])],
+                              f"delivery_id long, {fields}").write.mode(mode).parquet(path)
+
+    def manifest(*rows):
+        return spark.createDataFrame(
+            [(i, f"cm{day}JAN2024bhav.csv.zip", "2024/JAN", dt.datetime(2024, 1, 10 + i)) for i, day in rows],
+            "delivery_id long, file_name string, folder string, landed_at timestamp")
+
+    t = DeliveryTables(os.path.join(scratch, "state"), ("history",))
+    handler = DeliveryProcessor(lambda: spark.read.parquet(path), None, t)
+    land(1, "11", "overwrite")
+    handler(manifest((1, "04")), 0)
+    land(2, "12", "append")
+    land(3, "13", "append")
+    handler(manifest((2, "04"), (3, "05")), 1)
+    got = {(r.trade_date.day, float(r.close_price)) for r in read_output(spark, t, "history").collect()}
+    assert got == {(4, 12.0), (5, 13.0)}
