@@ -3,8 +3,11 @@
 A tree of centroids is fitted on a bounded sample; every vector goes to one leaf.  A query
 visits leaves best bin first, from a priority queue of tree nodes.  How many leaves it
 visits is found beforehand: visits widen until sample queries find the wanted share of
-their true neighbours.  Spark then joins queries and vectors by leaf, in blocks of bounded
-size, so a leaf that holds very many vectors is spread over tasks.
+their true neighbours.  Queries of neighbouring leaves form blocks of bounded size.  Each
+vector goes to the blocks that visit its leaf, spread over a fixed number of stripes, and a
+task streams the vectors of a block's stripe past its queries, keeping the best so far.  So
+a leaf that holds very many vectors is spread over tasks, and what a task returns depends
+on its queries alone.
 """
 
 from __future__ import annotations
@@ -26,8 +29,9 @@ from market_movers.session import checkpoint
 BRANCHES = 8
 MAX_LEAVES = 4096
 ROWS_PER_LEAF = 200
-# Vectors and queries that one block comparison holds.
-BLOCK_VECTORS, BLOCK_QUERIES = 2000, 500
+# Queries that a task holds, vectors it compares with them at once, and tasks that share the
+# vectors of one block of queries.
+BLOCK_QUERIES, CHUNK_VECTORS, STRIPES = 8192, 1000, 16
 
 
 @dataclass
@@ -112,36 +116,84 @@ def _usable(vector: str) -> Column:
     return F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
 
 
-def _best(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """The k nearest vectors of each block to each of its queries."""
-    for batch in batches:
-        found: list[tuple] = []
-        for queries, vectors in zip(batch["queries"], batch["vectors"]):
-            ids = np.array([v["id"] for v in vectors])
-            points = np.array([v["v"] for v in vectors], np.float64)
-            asked = np.array([q["v"] for q in queries], np.float64)
-            near = points @ asked.T
-            for q, scores, query in zip(queries, near.T, asked):
-                scores[ids == q["id"]] = -np.inf
-                keep = np.arange(len(ids))
-                if len(ids) > k + 1:
-                    least = np.partition(scores, len(ids) - k)[len(ids) - k]
-                    keep = np.flatnonzero(scores >= least - 1e-9 * (1 + abs(least)))
-                keep = keep[ids[keep] != q["id"]]
-                # Row by row, so that equal vectors score equal whatever their block.
-                exact = (points[keep] * query).sum(axis=1)
-                order = np.lexsort((ids[keep], -exact))[:k]
-                found += zip([q["id"]] * len(order), ids[keep][order], exact[order])
-        yield pd.DataFrame(found, columns=["query_id", "id", "score"]).astype(
+class BestFound:
+    """The k nearest vectors of each query among those offered so far."""
+
+    def __init__(self, k: int):
+        self.k = k
+        self.queries: list[tuple[int, np.ndarray]] = []
+        self.best: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def ask(self, ids: np.ndarray, points: np.ndarray) -> None:
+        self.queries += zip(ids, points)
+        self.best += [(np.empty(0, np.int64), np.empty(0))] * len(ids)
+
+    def offer(self, ids: np.ndarray, points: np.ndarray) -> None:
+        asked = np.array([point for _, point in self.queries])
+        for at in range(0, len(ids), CHUNK_VECTORS):
+            self._compare(asked, ids[at:at + CHUNK_VECTORS], points[at:at + CHUNK_VECTORS])
+
+    def _compare(self, asked: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
+        near = asked @ points.T
+        least = np.array([scores[-1] if len(scores) == self.k else -np.inf
+                          for _, scores in self.best])
+        # The matrix product rounds differently from the final scores; a margin covers that.
+        near_enough = near >= (least - 1e-9 * (1 + np.abs(near).max(axis=1)))[:, None]
+        for i in np.flatnonzero(near_enough.any(axis=1)):
+            own, query = self.queries[i]
+            keep = np.flatnonzero(near_enough[i])
+            if len(keep) > self.k + 1:
+                scores = near[i, keep]
+                least_kept = np.partition(scores, -self.k - 1)[-self.k - 1]
+                keep = keep[scores >= least_kept - 1e-9 * (1 + abs(least_kept))]
+            keep = keep[ids[keep] != own]
+            # Row by row, so that equal vectors score equal wherever they are compared.
+            exact = (points[keep] * query).sum(axis=1)
+            found = np.concatenate([self.best[i][0], ids[keep]])
+            scores = np.concatenate([self.best[i][1], exact])
+            order = np.lexsort((found, -scores))[:self.k]
+            self.best[i] = found[order], scores[order]
+
+    def rows(self) -> pd.DataFrame:
+        found = [(query, i, score) for (query, _), best in zip(self.queries, self.best)
+                 for i, score in zip(*best)]
+        return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype(
             {"query_id": "int64", "id": "int64", "score": "float64"})
 
 
-def _in_blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows of each leaf gathered in lists of about ``size``."""
-    blocks = rows.groupBy("leaf").agg(F.ceil(F.count("*") / size).alias("blocks"))
-    return (join_dimension(rows, blocks, "leaf")
-            .groupBy("leaf", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
-            .agg(F.collect_list(F.struct("id", "v")).alias(name)).drop("block"))
+def _points(vectors: pd.Series) -> np.ndarray:
+    return np.array(list(vectors), np.float64).reshape(len(vectors), -1)
+
+
+def _search(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Search rows sorted by (block, stripe), the queries of each before its vectors."""
+    current, best = None, BestFound(k)
+    for batch in batches:
+        for cell, rows in batch.groupby(["block", "stripe"]):
+            if cell != current:
+                yield best.rows()
+                current, best = cell, BestFound(k)
+            asked = rows["asked"].to_numpy(bool)
+            for take, part in ((best.ask, rows[asked]), (best.offer, rows[~asked])):
+                if len(part):
+                    take(part["id"].to_numpy(), _points(part["v"]))
+    yield best.rows()
+
+
+def _query_blocks(asked: dict[int, int]) -> list[tuple[int, int, int]]:
+    """(leaf, first block, blocks) for leaves with the given numbers of queries.
+
+    Leaves with few queries share a block with their neighbours in the tree; a leaf with
+    more than a block holds is split.
+    """
+    placed, block, held = [], 0, 0
+    for leaf, n in sorted(asked.items()):
+        if held and held + n > BLOCK_QUERIES:
+            block, held = block + 1, 0
+        parts = max(1, -(-n // BLOCK_QUERIES))
+        placed.append((leaf, block, parts))
+        block, held = (block + parts, 0) if parts > 1 else (block, held + n)
+    return placed
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
@@ -176,32 +228,38 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
 
     def place_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            points = np.array(list(b["v"]), np.float64).reshape(len(b), -1)
-            yield b.assign(leaf=tree.leaf_of(points) if len(b) else [])
+            yield b.assign(leaf=tree.leaf_of(_points(b["v"])) if len(b) else [])
     placed = checkpoint(rows.mapInPandas(
         place_rows, "id long, v array<double>, asks boolean, leaf long").distinct())
-    filled = {r.leaf: r.n for r in placed.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
+    # One row per leaf, MAX_LEAVES at most.
+    leaves = placed.groupBy("leaf").agg(F.count("*").alias("n"), F.count_if("asks").alias("asked")).collect()
+    filled = {r.leaf: r.n for r in leaves}
+    blocks = placed.sparkSession.createDataFrame(
+        _query_blocks({r.leaf: r.asked for r in leaves if r.asked}), "leaf long, first long, parts long")
+    asked = (placed.where("asks").join(F.broadcast(blocks), "leaf")
+             .select("id", "v", (F.col("first") + F.pmod(F.xxhash64("id"), "parts")).alias("block")))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        visited = set()
         for b in batches:
-            chosen = []
-            for query in b["v"]:
-                leaves, seen = [], 0
+            for block, query in zip(b["block"], b["v"]):
+                seen = 0
                 for n, leaf in enumerate(tree.leaves_for(query)):
                     if n >= visits and seen > k:
                         break
                     if leaf in filled:
-                        leaves.append(leaf)
+                        visited.add((block, leaf))
                         seen += filled[leaf]
-                chosen.append(leaves)
-            yield b.assign(leaves=chosen)
-    asked = (placed.where("asks").select("id", "v")
-             .mapInPandas(visit, "id long, v array<double>, leaves array<long>")
-             .select("id", "v", F.explode("leaves").alias("leaf")))
-    pairs = (_in_blocks(placed, BLOCK_VECTORS, "vectors")
-             .join(_in_blocks(checkpoint(asked), BLOCK_QUERIES, "queries"), "leaf")
-             .select("queries", "vectors"))
-    found = pairs.mapInPandas(lambda it: _best(it, k), "query_id long, id long, score double")
+        yield pd.DataFrame(sorted(visited), columns=["block", "leaf"]).astype("int64")
+    visited = checkpoint(asked.repartition("block").mapInPandas(visit, "block long, leaf long"))
+    stripe = F.pmod(F.xxhash64("id", F.lit("stripe")), F.lit(STRIPES))
+    offered = join_dimension(placed.select("id", "v", "leaf"), visited, "leaf").select(
+        "block", stripe.alias("stripe"), F.lit(False).alias("asked"), "id", "v")
+    stripes = F.explode(F.sequence(F.lit(0), F.lit(STRIPES - 1)).cast("array<long>"))
+    questions = asked.select("block", stripes.alias("stripe"), F.lit(True).alias("asked"), "id", "v")
+    found = (questions.unionByName(offered).repartition("block", "stripe")
+             .sortWithinPartitions("block", "stripe", F.desc("asked"))
+             .mapInPandas(lambda it: _search(it, k), "query_id long, id long, score double"))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
