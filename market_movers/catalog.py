@@ -27,6 +27,7 @@ JOBS = {
     "rolling_period_gainers": rankings.run_rolling_period_gainers,
     "large_moves": rankings.run_large_moves,
     "monthly_top_gainers": rankings.run_monthly_top_gainers,
+    "weekly_top_gainers": rankings.run_weekly_top_gainers,
     "liquid_top_gainers": rankings.run_liquid_top_gainers,
     "top_gap_ups": rankings.run_top_gap_ups,
     # loads
@@ -67,6 +68,8 @@ JOBS = {
     "stale_quotes": analytics.run_stale_quotes,
     "series_migration": analytics.run_series_migration,
     "split_adjusted_closes": analytics.run_split_adjusted_closes,
+    "price_bars": analytics.run_price_bars,
+    "split_events": analytics.run_split_events,
     "return_volatility": analytics.run_return_volatility,
     "max_drawdown": analytics.run_max_drawdown,
     "equal_weight_market_index": analytics.run_equal_weight_market_index,

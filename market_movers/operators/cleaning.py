@@ -24,19 +24,13 @@ def clean_history(history: DataFrame, key: list[str] | None = None) -> DataFrame
             .drop("_open_hi", "_close_hi"))
 
 
-def clean_equity(history: DataFrame, series: str = "EQ", cluster_by: str | None = None) -> DataFrame:
+def clean_equity(history: DataFrame, series: str = "EQ") -> DataFrame:
     """Clean rows of one series (EQ by default): symbol, trade_date, open_price, close_price.
 
-    ``cluster_by`` (a column the caller's next window partitions on, such as symbol or
-    trade_date) hashes the rows on that column before cleaning: the cleaning aggregation
-    and the window then share one shuffle instead of two.  After the series filter a
-    symbol holds at most one row per session (plus repeats), so clustering by symbol
-    keeps every task bounded by the number of sessions.
+    Repeats collapse before any shuffle, so a symbol whose rows are stored very often sends
+    one row per session and task to a later window by symbol.
     """
-    rows = history.where(F.col("series") == series)
-    if cluster_by:
-        rows = rows.repartition(cluster_by)
-    return clean_history(rows).drop("series")
+    return clean_history(history.where(F.col("series") == series)).drop("series")
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -13,13 +13,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from market_movers.functions import decimal_number, ratio, ratio_minus_one, whole_number
+from market_movers.functions import decimal_number, price, ratio, ratio_minus_one, whole_number
 from market_movers.operators import landing as lnd
 from market_movers.operators.cleaning import clean_equity
 from market_movers.operators.joins import join_dimension
 from market_movers.operators.ranking import top_k_per_group
 from market_movers.operators.returns import by_symbol, close_to_close, daily_returns
 from market_movers.plans.common import as_date
+from market_movers.plans.quality import prevclose_mismatch
 from market_movers.plans.rankings import session_index
 from market_movers.sources import tables
 
@@ -88,11 +89,30 @@ def average_traded_price(landing: DataFrame, lines: DataFrame) -> DataFrame:
                F.col("close_price").cast("double") / F.col("avg_price") - 1).alias("close_premium"))
 
 
+def price_bars(landing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Weekly and monthly bars of each EQ symbol: open, high, low, close and traded quantity.
+
+    Highs, lows and quantities that cannot be read are skipped; a bar without any has a
+    null high or low and a quantity of 0.  Prices are not adjusted for splits.
+    """
+    q = lnd.session_quotes(landing, lines, keep_line=True).where(F.col("series") == "EQ").select(
+        "symbol", "trade_date", "open_price", "close_price", price("line.high").alias("high"),
+        price("line.low").alias("low"), whole_number("line.tottrdqty").alias("qty"),
+        F.explode(F.array(F.lit("week"), F.lit("month"))).alias("period"))
+    start = F.when(F.col("period") == "week", F.trunc("trade_date", "week")).otherwise(
+        F.trunc("trade_date", "month"))
+    return q.groupBy("period", start.alias("period_start"), "symbol").agg(
+        F.min_by("open_price", "trade_date").alias("open_price"), F.max("high").alias("high_price"),
+        F.min("low").alias("low_price"), F.max_by("close_price", "trade_date").alias("close_price"),
+        F.coalesce(F.sum(F.col("qty").cast("decimal(28,0)")), F.lit(0)).cast("decimal(38,0)")
+        .alias("traded_qty"), F.count("*").alias("sessions"))
+
+
 # --- moving averages, 52-week range, streaks ----------------------------------------------
 
 def moving_average_close(history: DataFrame) -> DataFrame:
     """20- and 50-session moving averages of each EQ symbol's close, with crossovers."""
-    rows = clean_equity(history, cluster_by="symbol")
+    rows = clean_equity(history)
     w = by_symbol()
 
     def ma(n):
@@ -128,7 +148,7 @@ def week52_high_low(history: DataFrame, as_of=None) -> DataFrame:
 def new_highs_count(history: DataFrame) -> DataFrame:
     """Per session: EQ symbols closing strictly above (below) all their closes of the
     previous 364 days."""
-    rows = clean_equity(history, cluster_by="symbol").withColumn("day", F.unix_date("trade_date"))
+    rows = clean_equity(history).withColumn("day", F.unix_date("trade_date"))
     prior = Window.partitionBy("symbol").orderBy("day").rangeBetween(-364, -1)
     flagged = rows.select(
         "trade_date", "close_price",
@@ -141,7 +161,7 @@ def new_highs_count(history: DataFrame) -> DataFrame:
 
 def gain_streaks(history: DataFrame) -> DataFrame:
     """Longest run of consecutive gaining rows per EQ symbol, and the date it ended."""
-    rows = clean_equity(history, cluster_by="symbol")
+    rows = clean_equity(history)
     gaining = F.col("close_price") > F.col("open_price")
     w = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = rows.select("symbol", "trade_date", gaining.alias("gaining"),
@@ -164,7 +184,7 @@ def session_coverage(history: DataFrame, start=None, end=None) -> DataFrame:
         h = h.where(F.col("trade_date") <= F.lit(as_date(end)))
     idx = session_index(h)
     total = idx.count()
-    rows = join_dimension(clean_equity(h, cluster_by="symbol").select("symbol", "trade_date"),
+    rows = join_dimension(clean_equity(h).select("symbol", "trade_date"),
                           idx, "trade_date")
     w = by_symbol("idx")
     gaps = rows.select("symbol", (F.col("idx") - F.lag("idx").over(w) - 1).alias("gap"))
@@ -178,7 +198,7 @@ def session_coverage(history: DataFrame, start=None, end=None) -> DataFrame:
 
 def stale_quotes(history: DataFrame, min_sessions: int = 5) -> DataFrame:
     """Runs of at least ``min_sessions`` consecutive rows with the same close."""
-    rows = clean_equity(history, cluster_by="symbol")
+    rows = clean_equity(history)
     w = by_symbol()
     changed = F.coalesce(F.col("close_price") != F.lag("close_price").over(w), F.lit(True))
     runs = rows.select("symbol", "trade_date", "close_price", changed.cast("int").alias("chg")) \
@@ -197,8 +217,7 @@ SEGMENT_SERIES = ["EQ", "BE", "BZ", "SM", "ST"]
 
 def series_migration(history: DataFrame) -> DataFrame:
     """Symbols whose segment series changes between consecutive defined dates."""
-    # Clustering by symbol lets the per-day aggregation and the window share one shuffle.
-    rows = history.where(F.col("series").isin(SEGMENT_SERIES)).repartition("symbol")
+    rows = history.where(F.col("series").isin(SEGMENT_SERIES))
     per_day = (rows.groupBy("symbol", "trade_date")
                .agg(F.min("series").alias("s_lo"), F.max("series").alias("s_hi"))
                .where(F.col("s_lo") == F.col("s_hi")))
@@ -214,7 +233,6 @@ def series_migration(history: DataFrame) -> DataFrame:
 
 def split_adjusted_closes(landing: DataFrame, lines: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Landed EQ closes back-adjusted for splits detected from the stated previous close."""
-    from market_movers.functions import price
     q = (lnd.session_quotes(landing, lines, keep_line=True).where(F.col("series") == "EQ")
          .select("symbol", "trade_date", "close_price", price("line.prevclose").alias("prevclose")))
     w = by_symbol()
@@ -232,6 +250,22 @@ def split_adjusted_closes(landing: DataFrame, lines: DataFrame, tolerance: float
                       (F.col("close_price").cast("double") / F.col("adjustment")).alias("adjusted_close"))
 
 
+def split_events(landing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Calendar of stock splits: EQ quotes whose stated previous close is a whole fraction
+    (1/2 or less, within 2%) of the actual one.
+
+    ``factor`` is the whole number nearest to previous_close / prevclose, decided exactly on
+    hundredths; ``trade_date`` is the first session at the new price level.
+    """
+    moved = prevclose_mismatch(landing, lines).where((F.col("series") == "EQ") & (F.col("prevclose") > 0))
+    cents = moved.select("*", (F.col("previous_close") * 100).cast("long").alias("actual"),
+                         (F.col("prevclose") * 100).cast("long").alias("stated"))
+    factors = cents.withColumn("factor", F.expr("(2 * actual + stated) div (2 * stated)"))
+    expected = F.col("factor") * F.col("stated")
+    return factors.where((F.col("factor") >= 2) & (50 * F.abs(F.col("actual") - expected) <= expected)).select(
+        "symbol", "trade_date", "previous_date", "factor", "previous_close", "prevclose")
+
+
 # --- return statistics ------------------------------------------------------------------
 
 def return_volatility(history: DataFrame, start=None, end=None, periods_per_year: int = 250) -> DataFrame:
@@ -246,7 +280,7 @@ def return_volatility(history: DataFrame, start=None, end=None, periods_per_year
 
 def max_drawdown(history: DataFrame, start=None, end=None) -> DataFrame:
     """Largest peak-to-trough fall of each EQ symbol's close over the window."""
-    rows = clean_equity(history, cluster_by="symbol")
+    rows = clean_equity(history)
     if start is not None:
         rows = rows.where(F.col("trade_date") >= F.lit(as_date(start)))
     if end is not None:
@@ -372,6 +406,14 @@ def run_split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_adjusted_closes(*_l(spark, data_dir))
 
 
+def run_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_bars(*_l(spark, data_dir))
+
+
+def run_split_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_events(*_l(spark, data_dir))
+
+
 def run_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_volatility(_h(spark, data_dir))
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 
 def as_date(value) -> dt.date | None:
-    """Accept a date, a datetime or an ISO yyyy-mm-dd string."""
+    """Accept a date, a datetime or a year-month-day string, padded or not (2024-6-05)."""
     if value is None or isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         return value
     if isinstance(value, dt.datetime):
         return value.date()
-    return dt.date.fromisoformat(str(value))
+    return dt.datetime.strptime(str(value), "%Y-%m-%d").date()
 
 
 def materialise(df: DataFrame) -> DataFrame:

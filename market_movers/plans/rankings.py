@@ -350,34 +350,44 @@ def run_period_top_gainers_pruned(spark: SparkSession, data_dir: str, start=None
     return ranked
 
 
-# --- calendar months and liquid symbols ----------------------------------------------------
+# --- calendar periods and liquid symbols ---------------------------------------------------
 
-def monthly_top_gainers(history: DataFrame, listing: DataFrame, k: int = 25,
-                        series: str = EQUITY) -> DataFrame:
-    """For every calendar month of the history, the period ranking over that month.
+def calendar_top_gainers(history: DataFrame, listing: DataFrame, unit: str, start_col: str,
+                         k: int = 25, series: str = EQUITY) -> DataFrame:
+    """The period ranking over every calendar ``unit`` (week or month) of the history.
 
-    A month's sessions are its distinct trade_dates (any series).  A listed symbol
+    A period's sessions are its distinct trade_dates (any series).  A listed symbol
     qualifies when it has clean rows on all of them; its gain runs from the open of the
-    month's first session to the close of its last.  Columns: month, rank, name, symbol,
-    gain.  The month table has one row per month and is joined behind a size check.
+    first session to the close of the last.  Columns: the period's first day as
+    ``start_col``, rank, name, symbol, gain.  The table of periods has one row each and is
+    joined behind a size check.
     """
-    months = (history.select(F.trunc("trade_date", "month").cast("date").alias("month"), "trade_date")
-              .groupBy("month").agg(F.count_distinct("trade_date").alias("month_sessions"),
-                                    F.min("trade_date").alias("first_day"),
-                                    F.max("trade_date").alias("last_day")))
+    start = F.trunc("trade_date", unit).alias(start_col)
+    periods = (history.select(start, "trade_date").groupBy(start_col)
+               .agg(F.count_distinct("trade_date").alias("period_sessions"),
+                    F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day")))
     rows = clean_history(history.where(F.col("series") == series).drop("series"),
                          key=["symbol", "trade_date"])
-    rows = join_dimension(rows.withColumn("month", F.trunc("trade_date", "month").cast("date")),
-                          months, "month")
-    per_month = rows.groupBy("symbol", "month", "month_sessions").agg(
+    rows = join_dimension(rows.select("*", start), periods, start_col)
+    per_period = rows.groupBy("symbol", start_col, "period_sessions").agg(
         F.count("*").alias("quoted"),
         F.max(F.when(F.col("trade_date") == F.col("first_day"), F.col("open_price"))).alias("start_open"),
         F.max(F.when(F.col("trade_date") == F.col("last_day"), F.col("close_price"))).alias("end_close"))
-    qualifying = per_month.where(F.col("quoted") == F.col("month_sessions")).select(
-        "symbol", "month", gain("start_open", "end_close").alias("gain"))
+    qualifying = per_period.where(F.col("quoted") == F.col("period_sessions")).select(
+        "symbol", start_col, gain("start_open", "end_close").alias("gain"))
     named = join_dimension(qualifying, listed_names(listing), "symbol")
-    return top_k_per_group(named, ["month"], gain_order(True), k).select(
-        "month", "rank", "name", "symbol", "gain")
+    return top_k_per_group(named, [start_col], gain_order(True), k).select(
+        start_col, "rank", "name", "symbol", "gain")
+
+
+def monthly_top_gainers(history: DataFrame, listing: DataFrame, k: int = 25) -> DataFrame:
+    """The period ranking over every calendar month, for month-end reports."""
+    return calendar_top_gainers(history, listing, "month", "month", k)
+
+
+def weekly_top_gainers(history: DataFrame, listing: DataFrame, k: int = 25) -> DataFrame:
+    """The period ranking over every week from Monday to Sunday."""
+    return calendar_top_gainers(history, listing, "week", "week_start", k)
 
 
 # Traded value below which a quote is too thin to rank (rupees): one crore.
@@ -410,6 +420,10 @@ def run_monthly_top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_top_gainers(*_inputs(spark, data_dir))
 
 
+def run_weekly_top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_top_gainers(*_inputs(spark, data_dir))
+
+
 def run_liquid_top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquid_top_gainers(tables.landing_files(spark, data_dir), tables.bhav_lines(spark, data_dir),
                               tables.equity_listing(spark, data_dir))
