@@ -11,7 +11,8 @@ from market_movers.llm.chat_format import rotate_perspectives
 from market_movers.llm.secret_scan import rule_findings, scan_secrets
 from market_movers.llm.toxicity import LexiconTrie, Screen
 from market_movers.llm.url_filter import judge_pages
-from market_movers.llm.vector_search import nearest_neighbours
+from market_movers.llm.vector_search import (
+    BLOCK_QUERIES, CHUNK_VECTORS, BestFound, _query_blocks, nearest_neighbours)
 
 
 def test_language_of_held_out_documents(spark, data_root):
@@ -65,6 +66,27 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_best_of_many_chunks():
+    r = np.random.default_rng(2)
+    points = r.integers(-2, 3, (2 * CHUNK_VECTORS + 10, 4)).astype(float)     # very many ties
+    ids = r.permutation(len(points))
+    best = BestFound(5)
+    best.ask(ids[:7], points[:7])
+    best.offer(ids[:900], points[:900])
+    best.offer(ids[900:], points[900:])
+    for own, found in best.rows().groupby("query_id"):
+        near = points @ points[ids == own][0]
+        order = [i for i in np.lexsort((ids, -near)) if ids[i] != own][:5]
+        assert list(found["id"]) == list(ids[order]) and list(found["score"]) == list(near[order])
+
+
+def test_query_blocks_are_bounded():
+    n = BLOCK_QUERIES
+    assert _query_blocks({}) == []
+    assert _query_blocks({4: n - 1, 5: 1, 6: 1, 7: 2 * n + 1, 8: 3}) == [
+        (4, 0, 1), (5, 0, 1), (6, 1, 1), (7, 2, 3), (8, 5, 1)]
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None),
