@@ -70,6 +70,7 @@ JOBS = {
     "split_adjusted_closes": analytics.run_split_adjusted_closes,
     "price_bars": analytics.run_price_bars,
     "split_events": analytics.run_split_events,
+    "adjusted_period_top_gainers": analytics.run_adjusted_period_top_gainers,
     "return_volatility": analytics.run_return_volatility,
     "max_drawdown": analytics.run_max_drawdown,
     "equal_weight_market_index": analytics.run_equal_weight_market_index,

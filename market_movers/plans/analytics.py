@@ -13,15 +13,18 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from market_movers.functions import decimal_number, price, ratio, ratio_minus_one, whole_number
+from market_movers.functions import decimal_number, gain, price, ratio, ratio_minus_one, whole_number
 from market_movers.operators import landing as lnd
 from market_movers.operators.cleaning import clean_equity
 from market_movers.operators.joins import join_dimension
-from market_movers.operators.ranking import top_k_per_group
+from market_movers.operators.listing import listed_names
+from market_movers.operators.periods import period_endpoints
+from market_movers.operators.ranking import gain_order, top_k, top_k_per_group
 from market_movers.operators.returns import by_symbol, close_to_close, daily_returns
 from market_movers.plans.common import as_date
 from market_movers.plans.quality import prevclose_mismatch
-from market_movers.plans.rankings import session_index
+from market_movers.plans.rankings import resolve_period, session_index
+from market_movers.session import checkpoint
 from market_movers.sources import tables
 
 
@@ -266,6 +269,28 @@ def split_events(landing: DataFrame, lines: DataFrame) -> DataFrame:
         "symbol", "trade_date", "previous_date", "factor", "previous_close", "prevclose")
 
 
+def adjusted_period_top_gainers(landing: DataFrame, lines: DataFrame, listing: DataFrame,
+                                start=None, end=None, sessions: int = 30, k: int = 25) -> DataFrame:
+    """The period ranking over landed quotes with splits inside the window undone.
+
+    A listed symbol qualifies when it has EQ quotes on exactly ``sessions`` dates of the
+    window.  Its last close is multiplied by the factors of its splits after the first
+    session, so a split does not look like a loss.
+    """
+    quotes = checkpoint(lnd.session_quotes(landing, lines))
+    start, end = resolve_period(quotes, start, end, sessions)
+    per_symbol = (period_endpoints(quotes.where(F.col("series") == "EQ"), start, end)
+                  .where(F.col("sessions") == sessions))
+    inside = (F.col("trade_date") > F.lit(start)) & (F.col("trade_date") <= F.lit(end))
+    factors = (split_events(landing, lines).where(inside).groupBy("symbol")
+               .agg(F.product("factor").cast("long").alias("factor")))
+    named = join_dimension(per_symbol, listed_names(listing), "symbol")
+    adjusted = (join_dimension(named, factors, "symbol", "left")
+                .withColumn("factor", F.coalesce("factor", F.lit(1).cast("long")))
+                .withColumn("gain", gain("start_open", F.col("end_close") * F.col("factor"))))
+    return top_k(adjusted, gain_order(True), k).select("rank", "name", "symbol", "factor", "gain")
+
+
 # --- return statistics ------------------------------------------------------------------
 
 def return_volatility(history: DataFrame, start=None, end=None, periods_per_year: int = 250) -> DataFrame:
@@ -414,6 +439,10 @@ def run_split_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_events(*_l(spark, data_dir))
 
 
+def run_adjusted_period_top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adjusted_period_top_gainers(*_l(spark, data_dir), tables.equity_listing(spark, data_dir))
+
+
 def run_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_volatility(_h(spark, data_dir))
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from market_movers.plans.analytics import price_bars, split_events
+from market_movers.plans.analytics import adjusted_period_top_gainers, price_bars, split_events
 from market_movers.plans.common import as_date
 
 FIELDS = ["symbol", "series", "open", "high", "low", "close", "last", "prevclose", "tottrdqty",
@@ -47,5 +47,12 @@ def test_split_needs_a_whole_factor(landed):
     assert rows == [("AA", "2024-02-02", "2024-02-01", 2)]
 
 
+def test_split_is_no_loss(spark, landed):
+    listing = spark.createDataFrame([("AA", "Double A"), ("BB", "Double B")], "symbol string, name_of_company string")
+    ranked = adjusted_period_top_gainers(*landed, listing, sessions=3)
+    # From an open of 10 to a close of 5.5 after a split in two.
+    assert [tuple(r) for r in ranked.collect()] == [(1, "Double A", "AA", 2, 0.1)]
+
+
 def test_dates_may_be_unpadded():
     assert as_date("2024-6-05") == as_date("2024-06-05") == dt.date(2024, 6, 5)
