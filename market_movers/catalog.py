@@ -8,7 +8,7 @@ session's shared work folder and return what they wrote).
 from __future__ import annotations
 
 from market_movers.plans import (
-    analytics, approximate, correlation, loads, models, quality, rankings)
+    analytics, approximate, correlation, loads, models, quality, rankings, revisions)
 from market_movers.streaming import jobs as streaming_jobs
 
 JOBS = {
@@ -40,6 +40,9 @@ JOBS = {
     "build_equity_quotes": loads.run_build_equity_quotes,
     "normalise_quote_lines": loads.run_normalise_quote_lines,
     "missing_sessions": loads.run_missing_sessions,
+    "quote_version_history": revisions.run_quote_version_history,
+    "top_gainer_follow_through": revisions.run_top_gainer_follow_through,
+    "thirty_session_reports": loads.run_thirty_session_reports,
     # audits
     "quote_line_violations": quality.run_quote_line_violations,
     "duplicate_quote_keys": quality.run_duplicate_quote_keys,

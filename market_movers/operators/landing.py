@@ -138,18 +138,33 @@ def repeated_keys(classified: DataFrame) -> DataFrame:
 def line_violations(lines: DataFrame) -> DataFrame:
     """One row per line copy and broken rule: delivery_id, symbol, series, reason.
 
-    Field rules are judged line by line.  A repeated key is reported once per valid copy
-    of its lines; the report names only the key, so the copies are counted by an
-    aggregation rather than found again by joining the lines back.
+    The report names only keys, so one aggregation counts each reason per key and the counts
+    are expanded again.  A repeated key is reported once per valid copy of its lines.
     """
+    keys = ["delivery_id", "sym", "ser"]
+    valid_line = F.when(F.col("valid"), F.col("line"))
+    counted = classified_lines(lines).groupBy(*keys).agg(
+        *[F.count_if(F.array_contains("problems", r)).alias(r) for r in REASONS[:-1]],
+        F.count_if("valid").alias("copies"), F.min(valid_line).alias("_lo"), F.max(valid_line).alias("_hi"))
+    differ = ~F.col("_lo").eqNullSafe(F.col("_hi"))
+    counts = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("n")) for r in REASONS[:-1]],
+                     F.struct(F.lit(REASONS[-1]).alias("reason"),
+                              F.when(differ, F.col("copies")).otherwise(0).alias("n")))
+    return (counted.select("delivery_id", F.col("sym").alias("symbol"), F.col("ser").alias("series"),
+                           F.inline(counts))
+            .where("n > 0").select("delivery_id", "symbol", "series",
+                                   F.explode(F.expr("array_repeat(reason, int(n))")).alias("reason")))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Every rejected line as it was delivered, once per broken rule: delivery_id, symbol,
+    series, reason, line (its raw fields)."""
     classified = classified_lines(lines)
-    field_rules = classified.where(~F.col("valid")).select(
-        "delivery_id", F.col("sym").alias("symbol"), F.col("ser").alias("series"),
-        F.explode("problems").alias("reason"))
-    repeated = repeated_keys(classified).select(
-        "delivery_id", F.col("sym").alias("symbol"), F.col("ser").alias("series"),
-        F.explode(F.array_repeat(F.lit("repeated_key"), F.col("copies").cast("int"))).alias("reason"))
-    return field_rules.unionByName(repeated)
+    repeated = repeated_keys(classified).select("delivery_id", "sym", "ser", F.lit(True).alias("_repeated"))
+    reasons = F.when(F.col("valid") & F.col("_repeated"), F.array(F.lit("repeated_key"))).otherwise(F.col("problems"))
+    return (join_dimension(classified, repeated, ["delivery_id", "sym", "ser"], "left")
+            .select("delivery_id", F.col("sym").alias("symbol"), F.col("ser").alias("series"),
+                    F.explode(reasons).alias("reason"), "line"))
 
 
 def rejected_line_counts(lines: DataFrame) -> DataFrame:

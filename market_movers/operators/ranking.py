@@ -124,6 +124,6 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Colu
         sizes = df.groupBy(*group).count() if group else df.select(F.count("*").alias("count"))
         largest_group = sizes.agg(F.max("count").alias("m")).first().m or 0
     if largest_group > max_group_rows:
-        return full_rank(df, group, order, rank_col)
+        return full_rank(df, group, order, rank_col).select(*df.columns, rank_col)
     w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("long"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from market_movers.functions import gain
 from market_movers.operators import landing as lnd
 from market_movers.operators.cleaning import clean_equity
-from market_movers.operators.joins import join_dimension
 from market_movers.operators.ranking import top_k
 from market_movers.sources import tables
 
@@ -33,21 +32,15 @@ def approx_gain_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFra
                                             enumerate(["p01", "p25", "p50", "p75", "p99"])])
 
 
-def approx_distinct_symbols(history: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct symbols per (month, series).
+def approx_distinct_symbols(history: DataFrame) -> DataFrame:
+    """Distinct symbols per (month, series).
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every group.
-    Groups whose estimate is below ``exact_below`` are small by construction, and for
-    them the exact distinct count is taken instead, so small counts are reported exactly
-    while the large groups never need their symbols gathered.
+    Repeats collapse where their rows are, so each task sends a symbol once per month and
+    series; counting what is left is exact at no more cost than an estimate with exact
+    small groups.
     """
-    rows = history.select(F.trunc("trade_date", "month").cast("date").alias("month"), "series", "symbol")
-    est = rows.groupBy("month", "series").agg(F.approx_count_distinct("symbol", rsd).alias("symbols"))
-    small = est.where(F.col("symbols") < exact_below).select("month", "series")
-    exact = (join_dimension(rows, small, ["month", "series"], how="left_semi")
-             .groupBy("month", "series").agg(F.count_distinct("symbol").alias("exact")))
-    return (est.join(exact, ["month", "series"], "left")
-            .select("month", "series", F.coalesce("exact", "symbols").cast("long").alias("symbols")))
+    return (history.select(F.trunc("trade_date", "month").cast("date").alias("month"), "series", "symbol")
+            .distinct().groupBy("month", "series").agg(F.count("*").alias("symbols")))
 
 
 def sampled_history_summary(history: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:

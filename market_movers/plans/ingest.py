@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_movers.functions import SESSION_FILE_PATTERN
+from market_movers import schemas
+from market_movers.functions import SESSION_FILE_PATTERN, session_date_from_file_name
 from market_movers.operators.joins import join_dimension
 from market_movers.session import checkpoint
 from market_movers.sources import files, history_store, tables
@@ -45,6 +46,30 @@ def ingest_landing_folder(spark: SparkSession, landing_root: str, data_dir: str)
     return added
 
 
+def ingest_quote_archives(spark: SparkSession, landing_root: str, lines_path: str) -> DataFrame:
+    """Add the lines of new quote archives to the table at ``lines_path`` and return it.
+
+    Archives lie at ``<delivery id>/<YYYY>/<MON>/<file name>`` below ``landing_root``; files
+    that name no session are ignored.  Every line is kept as written, stamped with its
+    delivery and the session date of the file name.  The table is partitioned by delivery
+    and a partition appears whole or not at all, so a rerun adds what is missing and
+    repeats nothing.  A corrupt archive fails the job.
+    """
+    parts = F.split("path", "/")
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_root)
+             .select(F.element_at(parts, -4).cast("long").alias("delivery_id"),
+                     session_date_from_file_name(F.element_at(parts, -1)).alias("trade_date"), "content")
+             .where(F.col("trade_date").isNotNull()))
+    schema = f"{', '.join(f'{c} string' for c in schemas.LINE_FIELDS)}, trade_date date, delivery_id long"
+    stored = history_store.read_stored(spark, lines_path, schema).select("delivery_id").distinct()
+    new = join_dimension(found, checkpoint(stored), "delivery_id", how="left_anti")
+    lines = join_dimension(new.select("delivery_id", "content").mapInPandas(files.unzip_lines, schemas.LINES_RAW),
+                           new.select("delivery_id", "trade_date"), "delivery_id")
+    history_store.write_sessions(lines, lines_path, partition="delivery_id")
+    return (history_store.read_stored(spark, lines_path, schema)
+            .select("delivery_id", "trade_date", *schemas.LINE_FIELDS))
+
+
 def ingest_master(spark: SparkSession, master_csv: str, data_dir: str) -> DataFrame:
     """Replace ``equity_listing`` in ``data_dir`` with the rows of the master CSV file."""
     path = tables.table_path(data_dir, "equity_listing")

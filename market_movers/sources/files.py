@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import zipfile
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from market_movers import schemas
 from market_movers.functions import SESSION_FILE_PATTERN
 
 LINE_FIELDS = schemas.LINE_FIELDS
+LINES_AT_ONCE = 20_000
 
 
 def read_securities_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -33,25 +36,30 @@ def read_securities_csv(spark: SparkSession, path: str) -> DataFrame:
             .schema(schemas.LISTING_RAW).csv(path))
 
 
-def _csv_lines(data: bytes) -> list[list[str]]:
-    text = data.decode("utf-8-sig")
-    rows = list(csv.reader(io.StringIO(text)))
-    return [r for r in rows[1:] if any(f.strip() for f in r)]
+def _csv_lines(member) -> Iterator[list[str]]:
+    """The data lines of one CSV file; fields are kept exactly as written."""
+    csv.field_size_limit(2**31 - 1)
+    lines = csv.reader(io.TextIOWrapper(member, "utf-8-sig", newline=""))
+    next(lines, None)
+    return filter(None, lines)
 
 
 def unzip_lines(batches):
-    """mapInPandas step: (delivery_id, content) archives -> one row per CSV data line."""
+    """mapInPandas step: (delivery_id, content) archives -> one row per CSV data line.
+
+    An archive is read as a stream, so a task holds LINES_AT_ONCE lines beside it.
+    """
+    width = len(LINE_FIELDS)
     for pdf in batches:
-        out = []
         for delivery_id, content in zip(pdf["delivery_id"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                members = [n for n in zf.namelist() if not n.endswith("/")]
-                for name in members:
-                    for fields in _csv_lines(zf.read(name)):
-                        values = [f if f != "" else None for f in fields[:len(LINE_FIELDS)]]
-                        values += [None] * (len(LINE_FIELDS) - len(values))
-                        out.append([int(delivery_id)] + values)
-        yield pd.DataFrame(out, columns=["delivery_id"] + LINE_FIELDS)
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                for name in (n for n in zf.namelist() if not n.endswith("/")):
+                    with zf.open(name) as member:
+                        for some in itertools.batched(_csv_lines(member), LINES_AT_ONCE):
+                            rows = [[f or None for f in r[:width]] + [None] * (width - len(r)) for r in some]
+                            out = pd.DataFrame(rows, columns=LINE_FIELDS, dtype=object)
+                            out.insert(0, "delivery_id", int(delivery_id))
+                            yield out
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:

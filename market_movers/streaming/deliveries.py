@@ -118,9 +118,9 @@ class DeliveryProcessor:
 
         if "history" in self.t.outputs and changed_dates:
             history_store.replace_sessions(spark, quotes, p["history"], changed_dates)
-            violations = join_dimension(lnd.line_violations(session_lines),
-                                        changed.select("delivery_id", "trade_date"), "delivery_id")
-            history_store.write_sessions(violations, p["quarantine"])
+            rejected = join_dimension(lnd.rejected_lines(session_lines),
+                                      changed.select("delivery_id", "trade_date"), "delivery_id")
+            history_store.replace_sessions(spark, rejected, p["quarantine"], changed_dates)
         if "top_gainers" in self.t.outputs and changed_dates:
             eq = quotes.where(F.col("series") == "EQ").select(
                 "trade_date", "symbol", gain("open_price", "close_price").alias("gain"))
