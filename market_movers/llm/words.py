@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 # Texts are hashed together up to this many bytes at a time; a longer text alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 SPACE = b"\t\n\x0b\x0c\r "
 
