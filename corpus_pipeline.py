@@ -24,8 +24,14 @@ from market_movers.session import checkpoint, work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in some language; those without a letter go."""
-    judged = identify_languages(docs, fit_language_model(docs), keep=tuple(docs.columns))
+    """Keep documents written in some language; those without a letter go.
+
+    Without labels to learn from every language is unknown, and all texts with a letter stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs, model, keep=tuple(docs.columns))
     return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

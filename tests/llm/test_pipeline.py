@@ -18,3 +18,10 @@ def test_stages_keep_clean_documents(spark, small_dir):
     assert 3 not in kept["drop_benchmark_passages"]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), small_dir).count() == 0
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "Plain words.", None), (2, "123 ...", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
