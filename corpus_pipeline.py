@@ -45,9 +45,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
+    """Keep the document with the least id of each group of near-duplicates.
+
+    Of rows that repeat both id and text one stays.
+    """
     dropped = checkpoint(near_duplicates(docs).where("not kept").select("doc_id").distinct())
-    return join_dimension(docs, dropped, "doc_id", "left_anti")
+    kept = join_dimension(docs, dropped, "doc_id", "left_anti")
+    # Only texts of repeated ids are compared, so most tables are not shuffled.
+    repeated = checkpoint(docs.where("doc_id is not null").groupBy("doc_id")
+                          .agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
+    once = join_dimension(kept, repeated, "doc_id", "left_anti")
+    again = join_dimension(kept, repeated, "doc_id", "left_semi")
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

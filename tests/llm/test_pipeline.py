@@ -25,3 +25,13 @@ def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_repeated_rows_stay_once(spark):
+    # Made-up texts; ids 1 and 2 came twice, 2 with another text.
+    rows = [(1, "one two three four five six"), (1, "one two three four five six"),
+            (2, "red green blue white black grey"), (2, "north east south west up down"),
+            (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in docs.collect()[1:])
