@@ -1,9 +1,10 @@
 """Allow and block verdicts for web pages: host rules first, then the link graph.
 
 Pages that no rule covers are judged by their host.  Trust spreads from hosts whose pages
-the rules allow, along links; distrust spreads from hosts whose pages the rules block,
-against the direction of links, since a host that links to blocked hosts is suspect.  Both
-are personalised PageRank over host edges.
+the rules allow, along links, as personalised PageRank over host edges.  Distrust spreads
+from hosts whose pages the rules block, against the direction of links, since a host that
+links to blocked hosts is suspect: it is the blocked share of the hosts that its links lead
+to, however many other hosts link there.
 """
 
 from __future__ import annotations
@@ -58,46 +59,57 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """Links between hosts as (src, dst, n), from (host, html).
+    """Links between hosts as (src, dst, n, named), from (host, html).
 
     Every host is also linked with the domain one label above it, both ways: sites share
-    their subdomains, and most of their links are relative and name no host.
+    their subdomains, and most of their links are relative and name no host.  ``named``
+    tells whether a page has the link itself.
     """
     targets = F.transform(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)), ascii.lower)
-    links = pages.select(F.col("host").alias("src"), F.explode(targets).alias("dst"))
+    links = pages.select(F.col("host").alias("src"), F.explode(targets).alias("dst"),
+                         F.lit(True).alias("named"))
     hosts = pages.select("host").distinct()
     parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
     up = hosts.select(F.col("host").alias("src"), parent.alias("dst")).where("dst <> ''")
-    return (links.union(up).union(up.select("dst", "src"))
+    return (links.union(up.union(up.select("dst", "src")).withColumn("named", F.lit(False)))
             .where("src <> dst and src <> ''")
-            .groupBy("src", "dst").agg(F.count("*").alias("n")))
+            .groupBy("src", "dst").agg(F.count("*").alias("n"), F.max("named").alias("named")))
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.5,
               tolerance: float = 1e-3) -> DataFrame:
-    """Trust and distrust of every host, from (src, dst, n) and (host, trust, distrust).
+    """Trust and distrust of every host, from host_edges() and (host, trust, distrust).
 
     Each round passes on ``damping`` of the mass a host received in the round before; it
-    ends when what is still under way is below ``tolerance`` of the seeds.
+    ends when what is still under way is below ``tolerance`` of the seeds.  What a host's
+    links bring it of distrust is divided by what they would bring if every host with pages
+    or named in a link were fully distrusted, and added to its own.
     """
     out = edges.groupBy("src").agg(F.sum("n").alias("sent"))
-    back = edges.groupBy("dst").agg(F.sum("n").alias("got"))
-    shares = edges.join(out, "src").join(back, "dst")
     zero = F.lit(0.0)
+    part = F.col("n") / F.col("sent")
+    shares = edges.join(out, "src")
     paths = checkpoint(
         shares.select(F.col("src").alias("host"), F.col("dst").alias("to"),
-                      (F.col("n") / F.col("sent")).alias("t"), zero.alias("d"))
-        .union(shares.select("dst", "src", zero, F.col("n") / F.col("got"))))
-    moving = total = checkpoint(seeds.select("host", "trust", "distrust"))
+                      part.alias("t"), zero.alias("d"))
+        .union(shares.select("dst", "src", zero, part)))
+    own = seeds.select("host", "trust", "distrust")
+    named = edges.where("named").select(F.col("dst").alias("host"), zero, zero)
+    moving = checkpoint(own.union(named).groupBy("host").agg(
+        F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"),
+        F.lit(1.0).alias("most")))
+    total = moving.select("host", "trust", "distrust", zero.alias("led"), zero.alias("most"))
     for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
         moving = checkpoint(
             paths.join(moving, "host").groupBy(F.col("to").alias("host"))
             .agg((F.sum(F.col("t") * F.col("trust")) * damping).alias("trust"),
-                 (F.sum(F.col("d") * F.col("distrust")) * damping).alias("distrust"))
-            .where("trust > 0 or distrust > 0"))
-        total = total.union(moving)
+                 (F.sum(F.col("d") * F.col("distrust")) * damping).alias("distrust"),
+                 (F.sum(F.col("d") * F.col("most")) * damping).alias("most"))
+            .where("trust > 0 or most > 0"))
+        total = total.union(moving.select("host", "trust", zero, "distrust", "most"))
+    led = F.when(F.sum("most") > 0, F.sum("led") / F.sum("most")).otherwise(0.0)
     return total.groupBy("host").agg(F.sum("trust").alias("trust"),
-                                     F.sum("distrust").alias("distrust"))
+                                     (F.sum("distrust") + led).alias("distrust"))
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id",

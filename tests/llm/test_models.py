@@ -109,10 +109,20 @@ def test_url_rules_and_link_graph(spark):
         pages, "page_id long, url string, html string")).collect()}
     assert (got[1].host, got[1].path, got[1].rule) == ("sub.example.net", "/en/1", "example.net/en/")
     assert [got[i].verdict for i in range(1, 9)] == [
-        "allow", "block", "allow", "allow", "block", "allow", got[7].verdict, "allow"]
+        "allow", "block", "allow", "allow", "block", "allow", "block", "allow"]
     assert got[7].distrust > 0 and got[7].trust == 0
 
 
+def test_link_farms_are_blocked_whatever_their_number(spark):
+    # Made-up hosts: twenty link only to a blocked one, the last to many others as well.
+    bad = '<a href="https://bad.net/x">'
+    others = "".join(f'<a href="https://site{i}.info/">' for i in range(9))
+    pages = [(0, "https://bad.net/x", None), *((i, f"https://farm{i}.info/", bad) for i in range(1, 21)),
+             (21, "https://news.info/", bad + others)]
+    got = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id for r in got.where("verdict = 'allow'").collect()} == {21}
+
+
 def test_random_words_are_no_misspellings():
     r = random.Random(2)
     screen = Screen(LexiconTrie({"disgusting": 7.0}, {}))
