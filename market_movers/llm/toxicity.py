@@ -30,6 +30,8 @@ FUZZY_LENGTH = 5
 REMEMBERED = 300_000
 # Toxic documents of the sample that a term must be in.
 MIN_DOCS = 3
+# Terms expected to pass by chance alone, over the whole lexicon.
+CHANCE_TERMS = 0.01
 # What the model reads of a document: the weight of its most telling finding outside and
 # inside quotations, how many there are outside (as a logarithm), and a constant.
 FEATURES = ["direct", "quoted", "amount", "constant"]
@@ -156,19 +158,25 @@ class ToxicityModel:
 
 
 def choose_terms(words: pd.DataFrame, starts: pd.DataFrame, toxic_docs: int, clean_docs: int,
-                 min_share: float = 0.02, max_ratio: float = 0.1
+                 max_ratio: float = 0.1
                  ) -> tuple[dict[str, float], dict[str, float]]:
     """Weights of telling words and stems, from (term, toxic, clean): documents by class.
 
-    ``starts`` also has ``most``, the greatest count of one word in toxic documents.  A term
-    is in at least ``min_share`` of the toxic documents, and its share of clean documents is
-    at most ``max_ratio`` of that; its weight is the logarithm of the ratio of the shares.
+    ``starts`` also has ``most``, the greatest count of one word in toxic documents.  A term's
+    share of clean documents is at most ``max_ratio`` of its share of toxic ones, and it is in
+    more toxic documents than chance explains, so terms of a rare language count as well.  Its
+    weight is the logarithm of the ratio of the shares.
     A stem is a start of which no single word makes up more than half.
     """
     def weights(t: pd.DataFrame) -> dict[str, float]:
         share = t["toxic"] / max(toxic_docs, 1)
         ratio = (t["clean"] + 1) / (clean_docs + 1) / share
-        kept = (share >= min_share) & (ratio <= max_ratio)
+        # Chernoff's bound on the chance of so many toxic ones among the term's documents.
+        seen, expected = t["toxic"] + t["clean"], toxic_docs / max(toxic_docs + clean_docs, 1)
+        surprise = (t["toxic"] * np.log(t["toxic"] / seen / expected)
+                    + t["clean"] * np.log(np.maximum(t["clean"], 1) / seen / (1 - expected)))
+        kept = ((t["toxic"] >= MIN_DOCS) & (ratio <= max_ratio)
+                & (surprise >= np.log(max(len(t), 1) / CHANCE_TERMS)))
         return dict(zip(t["term"][kept], -np.log(ratio[kept])))
 
     return weights(words), weights(starts[starts["most"] <= starts["toxic"] / 2])
@@ -201,9 +209,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     texts = docs.select(id_col, text_col).where(F.col(text_col).isNotNull())
     sample = (join_dimension(texts, chosen, id_col).select(F.col(text_col).alias("text"),
                                            F.col(label_col).cast("int").alias("label")).cache())
-    sizes = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    counts = (sample.select("label", F.explode(words).alias("term")).groupBy("term")
+    # Copies of a document are no further evidence for its words.  Nearly all share the least
+    # hash of two consecutive words.
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))),
+                       lambda a, b: F.xxhash64(a, b))
+    single = (sample.select("label", words.alias("words"))
+              .select("label", F.array_distinct("words").alias("words"),
+                      F.array_min(pairs).alias("origin"))
+              .dropDuplicates(["label", "origin"]).cache())
+    sizes = {r.label: r.n for r in single.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    counts = (single.select("label", F.explode("words").alias("term")).groupBy("term")
               .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).cache())
     starts = (counts.withColumn("size", F.explode(F.sequence(F.lit(3), F.lit(8))))
               .where(F.char_length("term") >= F.col("size"))
@@ -221,6 +237,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     trie.ordinary = {r.term for r in counts.where("clean > 0").select("term")
                      .mapInPandas(lookalikes, "term string").collect()}
     counts.unpersist()
+    single.unpersist()
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         screen = Screen(trie)

@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from market_movers.llm import jobs
 from market_movers.llm.chat_format import rotate_perspectives
 from market_movers.llm.secret_scan import rule_findings, scan_secrets
-from market_movers.llm.toxicity import LexiconTrie, Screen
+from market_movers.llm.toxicity import LexiconTrie, Screen, choose_terms
 from market_movers.llm.url_filter import judge_pages
 from market_movers.llm.vector_search import (
     BLOCK_QUERIES, CHUNK_VECTORS, BestFound, _query_blocks, nearest_neighbours)
@@ -127,3 +128,9 @@ def test_random_words_are_no_misspellings():
     r = random.Random(2)
     screen = Screen(LexiconTrie({"disgusting": 7.0}, {}))
     assert not any(screen.weight("".join(r.choices("etaoin", k=8))) for _ in range(2000))
+
+
+def test_terms_of_rare_languages_are_learned():
+    # Made-up counts: a term of a rare language, a common word, and one seen by chance.
+    words = pd.DataFrame({"term": ["idiota", "and", "lamp"], "toxic": [40, 3900, 4], "clean": [0, 3900, 0]})
+    assert set(choose_terms(words, words.assign(most=words["toxic"]), 4000, 4000)[0]) == {"idiota"}
