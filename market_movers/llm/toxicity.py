@@ -57,6 +57,9 @@ class LexiconTrie:
         # One error leaves one half of a word as it was.
         self.heads = {w[:len(w) // 2] for w in words if len(w) >= FUZZY_LENGTH}
         self.tails = {w[len(w) // 2:] for w in words if len(w) >= FUZZY_LENGTH}
+        # Two letters swapped across the middle change both.
+        self.swapped = {w[:m - 1] + w[m] + w[m - 1] + w[m + 1:] for w in words
+                        if len(w) >= FUZZY_LENGTH for m in [len(w) // 2]}
         self.head_sizes = {len(h) for h in self.heads}
         self.tail_sizes = {len(t) for t in self.tails}
         # Ordinary words that happen to look like a misspelled term.
@@ -74,7 +77,8 @@ class LexiconTrie:
 
     def near(self, word: str) -> float:
         """Weight of a term one insertion, deletion, change or swap away; 0 if none is."""
-        if word in self.ordinary or not (any(word[:n] in self.heads for n in self.head_sizes)
+        if word in self.ordinary or not (word in self.swapped
+                or any(word[:n] in self.heads for n in self.head_sizes)
                 or any(word[-n:] in self.tails for n in self.tail_sizes)):
             return 0.0
         first = tuple(range(len(word) + 1))

@@ -134,3 +134,8 @@ def test_terms_of_rare_languages_are_learned():
     # Made-up counts: a term of a rare language, a common word, and one seen by chance.
     words = pd.DataFrame({"term": ["idiota", "and", "lamp"], "toxic": [40, 3900, 4], "clean": [0, 3900, 0]})
     assert set(choose_terms(words, words.assign(most=words["toxic"]), 4000, 4000)[0]) == {"idiota"}
+
+
+def test_letters_swapped_across_the_middle():
+    trie = LexiconTrie(dict.fromkeys(["stupid", "idiot", "trash", "clown", "moron"], 7.0), {})
+    assert all(trie.near(w) == 7.0 for w in ["stpuid", "iidot", "tarsh", "colwn", "mroon"])
