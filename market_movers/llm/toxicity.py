@@ -3,13 +3,14 @@
 The lexicon is learned: words, and stems with many endings, that labelled toxic documents
 use and others do not.  It is held as a trie.  A Levenshtein automaton runs along the trie
 and so finds misspelled terms without comparing a word with every term.  Each finding is
-weighed by a window around it: inside quotation marks it is reported speech more often
-than abuse.  A small logistic model turns the findings of a document into a probability.
+weighed by where it stands: inside quotation marks it is reported speech more often than
+abuse.  A small logistic model turns the findings of a document into a probability.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,8 +24,10 @@ from market_movers.operators.joins import join_dimension
 
 # Words may hide letters behind digits and signs, as in "st*pid" or "1diot".
 TOKEN = re.compile(r"[^\W_](?:[\w*@$!'-]*[^\W_])?")
-OPENING, CLOSING = "\"'“„«‹‘", "\"'”“»›’"
-CONTEXT_CHARS = 40
+# A quotation within one line.  Apostrophes inside words do not end it.
+QUOTATION = re.compile(r"""(?<![^\s(:,])(?:"(?=\S)[^"\n]*(?<=\S)"|“(?=\S)[^“”\n]*(?<=\S)”
+    |„(?=\S)[^„“”\n]*(?<=\S)[“”]|«[^«»\n]*»|‹[^‹›\n]*›
+    |['‘](?=\S)(?:[^'‘’\n]|(?<=\w)['’](?=\w))*(?<=\S)['’](?!\w))""", re.VERBOSE)
 # Terms shorter than this must be spelled exactly; longer ones may have one error.
 FUZZY_LENGTH = 5
 REMEMBERED = 300_000
@@ -107,13 +110,10 @@ def _step(word: str, letter: str, row: tuple, above: tuple | None, last: str) ->
     return tuple(state)
 
 
-def quoted(text: str, start: int, end: int) -> bool:
-    """Whether a quotation opens before ``start`` and closes after ``end`` nearby."""
-    before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
-    before, after = before.rpartition("\n")[2], after.partition("\n")[0]
-    opened = re.findall(r"(?:^|[\s(:,])([" + OPENING + r"])(?=\S)", before)
-    closed = re.findall(r"(?<=\S)([" + CLOSING + r"])", before)
-    return len(opened) > len(closed) and bool(re.search("[" + CLOSING + "]", after))
+def quotations(text: str) -> tuple[list[int], list[int]]:
+    """Where the quotations of ``text`` start and end, in order."""
+    found = [m.span() for m in QUOTATION.finditer(text)]
+    return [a for a, _ in found], [b for _, b in found]
 
 
 class Screen:
@@ -141,10 +141,12 @@ class Screen:
         rows = np.zeros((len(texts), len(FEATURES)))
         for row, text in zip(rows, texts):
             if text and self.suspicious(text):
+                starts, ends = quotations(text)
                 for m in TOKEN.finditer(text):
                     weight = self.weight(m.group().lower())
                     if weight:
-                        inside = quoted(text, m.start(), m.end())
+                        before = bisect(starts, m.start())
+                        inside = before > 0 and m.end() <= ends[before - 1]
                         row[int(inside)] = max(row[int(inside)], weight)
                         row[2] += not inside
         rows[:, 2] = np.log2(np.maximum(1, rows[:, 2]))

@@ -139,3 +139,12 @@ def test_terms_of_rare_languages_are_learned():
 def test_letters_swapped_across_the_middle():
     trie = LexiconTrie(dict.fromkeys(["stupid", "idiot", "trash", "clown", "moron"], 7.0), {})
     assert all(trie.near(w) == 7.0 for w in ["stpuid", "iidot", "tarsh", "colwn", "mroon"])
+
+
+def test_long_quotations():
+    # Made-up sentences.
+    screen = Screen(LexiconTrie({"stupid": 7.0}, {}))
+    far = "and they don't see why anybody should ever have believed it at all"
+    rows = screen.findings([f"{a}{far}, stupid man, {far}{b} was said" for a, b in ('""', "“”", "„“", "«»", "''")]
+                           + [f'"{far}" stupid man "{far}"', f'"{far} stupid\nman"'])
+    assert [(r[0], r[1]) for r in rows] == [(0, 7.0)] * 5 + [(7.0, 0)] * 2
