@@ -148,3 +148,16 @@ def test_long_quotations():
     rows = screen.findings([f"{a}{far}, stupid man, {far}{b} was said" for a, b in ('""', "“”", "„“", "«»", "''")]
                            + [f'"{far}" stupid man "{far}"', f'"{far} stupid\nman"'])
     assert [(r[0], r[1]) for r in rows] == [(0, 7.0)] * 5 + [(7.0, 0)] * 2
+
+
+def test_parts_of_long_conversations_keep_their_context(spark):
+    # Made-up chat turns; bob speaks only once, and numbers 8 to 99 are missing.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "bob", "Hi"),
+             *((1, t, "ann", f"line {t}") for t in (2, 3, 4, 5, 6, 7, 100))]
+    got = {(r.part, r.perspective): r for r in rotate_perspectives(spark.createDataFrame(
+        turns, "conv_id long, turn long, role string, text string"), turns_per_part=4).collect()}
+    assert set(got) == {(part, who) for part in (0, 1, 25) for who in ("ann", "bob")}
+    final = got[25, "ann"]
+    assert final.text.startswith("<|system|>\nBe kind.<|end|>\n") and "line 7" in final.text
+    assert [final.text[s.start:s.end] for s in final.trained] == ["line 100<|end|>\n"]
+    assert got[25, "bob"].trained == []
