@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from market_movers.llm.words import chunks, mix
 from market_movers.operators.joins import dimension_bytes
+from market_movers.session import checkpoint
 
 # Words are digits, letters a-z and everything beyond ASCII; the rest separates them.
 SEPARATORS = bytes(b for b in range(128) if not (48 <= b <= 57 or 97 <= b <= 122))
@@ -127,7 +128,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     one; items without an id mark words but are not listed.  Other columns are ignored.
 
     The benchmark goes to every task.  Its size is measured first; beyond PATTERN_BYTES it
-    is searched for in parts of about that size, one pass over the texts after the other.
+    is searched for in parts of about that size, one pass over the texts after the other, and
+    only one part is held at a time.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("id"),
                              F.col(item_text_col).alias("text")).where("text is not null").distinct()
@@ -147,6 +149,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
             for out in _search(batches, some, window):
                 yield out.assign(text=None) if last else out
         found = found.mapInPandas(search, schema)
+        if not last:
+            found = checkpoint(found)
     return found.drop("text").withColumnRenamed("id", id_col)
 
 

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from market_movers.llm import decontamination
 from market_movers.llm.decontamination import find_benchmark_passages, hit_words
 from market_movers.llm.line_dedup import without_repeated_lines
 from market_movers.llm.near_dedup import near_duplicates
@@ -140,3 +141,14 @@ def test_benchmark_windows_equal_brute_force(spark, texts):
 def test_digest_of_untouched_text_is_that_of_the_text(spark):
     row = without_repeated_lines(spark.createDataFrame([(1, "ü\n\nx")], "doc_id long, text string")).first()
     assert hashlib.sha256(row.text.encode()).hexdigest() == hashlib.sha256("ü\n\nx".encode()).hexdigest()
+
+
+def test_large_benchmarks_are_searched_part_by_part(spark, monkeypatch):
+    # Made-up passages.
+    items = spark.createDataFrame([(i, f"passage number{i} here") for i in range(4)], "item_id long, text string")
+    docs = items.withColumnRenamed("item_id", "doc_id")
+    monkeypatch.setattr(decontamination, "PATTERN_BYTES", 40)
+    found = decontamination.find_benchmark_passages(docs, items)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas") == 1
+    assert {r.doc_id: r["items"] for r in found.collect()} == {i: [str(i)] for i in range(4)}
