@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from market_movers.llm.chat_format import rotate_perspectives
 from market_movers.llm.decontamination import find_benchmark_passages, hit_words
 from market_movers.llm.language_id import fit_language_model, identify_languages
+from market_movers.llm.lexical_search import search_documents
 from market_movers.llm.line_dedup import without_repeated_lines
 from market_movers.llm.near_dedup import near_duplicates
+from market_movers.llm.page_text import extract_text
 from market_movers.llm.sampling import remainder
 from market_movers.llm.secret_scan import MODEL_KIND, fit_network, scan_secrets
+from market_movers.llm.source_divergence import compare_sources
 from market_movers.llm.source_mix import mix_sources
 from market_movers.llm.toxicity import fit_toxicity, score_toxicity
 from market_movers.llm.url_filter import judge_pages
@@ -113,3 +116,19 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by rule or by its host's place in the link graph."""
     return judge_pages(_table(spark, data_dir, "pages")).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that tell them apart."""
+    return compare_sources(_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return extract_text(_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
