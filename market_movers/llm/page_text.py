@@ -54,23 +54,27 @@ def branch_importance(pages: DataFrame) -> DataFrame:
     A layout or text is as telling as it is rare: with m pages at a node, one that is on c of
     them has the importance 1 - log(c) / log(m).  A node's text counts with all text below it.
     Layouts count by their entropy, and the more, the more of them there are.
+
+    Texts and layouts on equally many pages matter equally, so only their numbers are joined.
     """
     seen = checkpoint(pages.where("host <> ''").mapInPandas(_observe, NODE_ROWS)
                       .groupBy("host", "path", "kind", "value", "body").agg(F.first("around").alias("around"))
                       .groupBy("host", "path", "kind", "value")
-                      .agg(F.count("*").alias("c"), F.first("around").alias("around")))
+                      .agg(F.count("*").alias("c"), F.first("around").alias("around"))
+                      .groupBy("host", "path", "kind", "c")
+                      .agg(F.count("*").alias("n"), F.first("around").alias("around")))
     nodes = seen.where("kind = 'page'").select("host", "path", F.col("c").alias("m"), "around")
     known = seen.where("kind <> 'page'").drop("around").join(nodes, ["host", "path"])
     rarity = F.when(F.col("m") > 1, 1 - F.ln("c") / F.ln("m")).otherwise(1.0)
     texts = (known.where("kind = 'text'").groupBy("host", "path")
-             .agg(F.sum(rarity).alias("rare"), F.count("*").alias("n"), F.first("around").alias("around"))
+             .agg(F.sum(rarity * F.col("n")).alias("rare"), F.sum("n").alias("n"), F.first("around").alias("around"))
              .select("host", F.explode("around").alias("path"), "rare", "n")
              .groupBy("host", "path").agg((F.sum("rare") / F.sum("n")).alias("text")))
     share = F.col("c") / F.col("m")
+    entropy = F.sum(-share * F.ln(share) * F.col("n")) / F.ln(F.first("m"))
     layouts = (known.where("kind = 'layout'").groupBy("host", "path")
-               .agg(F.first("m").alias("pages"), F.pow(F.lit(BELOW), F.count("*")).alias("below"),
-                    F.when(F.first("m") > 1, F.least(F.lit(1.0), F.sum(-share * F.ln(share)) / F.ln(F.first("m"))))
-                    .otherwise(1.0).alias("layout")))
+               .agg(F.first("m").alias("pages"), F.pow(F.lit(BELOW), F.sum("n")).alias("below"),
+                    F.when(F.first("m") > 1, F.least(F.lit(1.0), entropy)).otherwise(1.0).alias("layout")))
     return layouts.join(texts, ["host", "path"]).select(
         "host", "path", "pages",
         ((1 - F.col("below")) * F.col("layout") + F.col("below") * F.col("text")).alias("importance"))
