@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -81,31 +82,31 @@ class SegmentTrees:
         return left[held], right[held], places[held]
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(lang, source, term, n, docs) for all texts of a task, in parts of bounded size.
-
-    Every source also gets a row without a term.
-    """
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, source, term, n, docs) for all texts of a task, in parts of bounded size."""
     counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-
-    def held() -> pd.DataFrame:
-        rows = [(*group, None, 0, 0) for group in counts]
-        rows += [(*group, term.decode("utf-8", "replace"), n, docs[term])
-                 for group, (total, docs) in counts.items() for term, n in total.items()]
-        return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"])
+    held = 0
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (total, docs) in counts.items():
+            if total:
+                yield pa.record_batch({
+                    "lang": pa.repeat(lang, len(total)), "source": pa.repeat(source, len(total)),
+                    "term": pa.array(total, pa.binary()).cast(pa.string()),
+                    "n": pa.array(total.values(), pa.int64()),
+                    "docs": pa.array(map(docs.__getitem__, total), pa.int64())})
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
             total, docs = counts.setdefault((lang, source), (Counter(), Counter()))
             words = terms(text, WORDS)
+            held -= len(total)
             total.update(words)
             docs.update(set(words))
-            if len(total) > HELD_TERMS or len(counts) > HELD_TERMS:
-                yield held()
-                counts = {}
-        if sum(len(total) for total, _ in counts.values()) > HELD_TERMS:
-            yield held()
-            counts = {}
-    yield held()
+            held += len(total)
+            if held > HELD_TERMS:
+                yield from rows()
+                counts, held = {}, 0
+    yield from rows()
 
 
 def _compare(key: tuple, rows: pd.DataFrame, top_terms: int) -> pd.DataFrame:
@@ -162,24 +163,26 @@ def compare_sources(docs: DataFrame, lang_col: str = "lang", source_col: str = "
     """
     def filled(c: str) -> Column:
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
-    counted = (docs.select(filled(lang_col).alias("lang"), filled(source_col).alias("source"),
-                           filled(text_col).alias("text"))
-               .mapInPandas(_count_terms, "lang string, source string, term string, n long, docs long"))
-    counts = checkpoint(counted.groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    known = checkpoint(counts.where("term is not null").groupBy("lang", "term").agg(
-        F.sum("n").alias("all_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs"))
-    used = checkpoint(counts.drop("docs").join(known, ["lang", "term"]))
-
-    sources = _with_totals(counts.where("term is null").select("lang", "source"), known, used)
+    texts = docs.select(filled(lang_col).alias("lang"), filled(source_col).alias("source"),
+                        filled(text_col).alias("text"))
+    # One shuffle serves the counts of each source and those of its whole language.
+    term = W.partitionBy("lang", "term")
+    used = checkpoint(
+        texts.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
+        .repartition("lang", "term")
+        .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        .select("lang", "source", "term", "n", F.sum("n").over(term).alias("all_n"),
+                F.sum("docs").over(term).alias("docs"), (F.col("source") == F.min("source").over(term)).alias("first"))
+        .where(F.col("docs") >= min_docs).drop("docs"))
+    sources = _with_totals(texts.select("lang", "source").distinct(), used)
     segment = F.pmod(F.xxhash64("term"), "segments").alias("segment")
-    segments = (join_dimension(known, sources.select("lang", "segments").distinct(), "lang")
+    segments = (join_dimension(used.where("first"), sources.select("lang", "segments").distinct(), "lang")
                 .groupBy("lang", segment).agg(F.count("*").alias("terms")))
     places = F.explode(F.sequence(F.lit(0).cast("long"), F.col("segments") - 1)).alias("segment")
     heads = (join_dimension(sources.select("*", places), segments, ["lang", "segment"], "left")
              .na.fill(0, ["terms"])
              .withColumns({"term": F.lit(None).cast("string"), "n": F.lit(0), "all_n": F.lit(0)}))
-    rows = (join_dimension(used, sources, ["lang", "source"])
+    rows = (join_dimension(used.drop("first"), sources, ["lang", "source"])
             .select("*", segment, F.lit(0).alias("terms")).unionByName(heads))
     partner = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("partner")
     found = (rows.select("*", partner)
@@ -193,9 +196,9 @@ def compare_sources(docs: DataFrame, lang_col: str = "lang", source_col: str = "
     return whole.withColumn("rank", rank).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
 
 
-def _with_totals(sources: DataFrame, known: DataFrame, used: DataFrame) -> DataFrame:
+def _with_totals(sources: DataFrame, used: DataFrame) -> DataFrame:
     """Every source with the sums its shares divide by, its block, and how its language is cut."""
-    langs = known.groupBy("lang").agg(F.count("*").alias("v"), F.sum("all_n").alias("all_n"))
+    langs = used.groupBy("lang").agg(F.count_if("first").alias("v"), F.sum("n").alias("all_n"))
     own = used.groupBy("lang", "source").agg(F.sum("n").alias("n"))
     held = sources.groupBy("lang").agg(F.count("*").alias("sources"))
     for more, on in ((own, ["lang", "source"]), (langs, "lang"), (held, "lang")):
