@@ -25,6 +25,12 @@ LONGEST_GRAM = 4
 REMEMBERED = 300_000
 
 
+def words_of(text: str | None) -> list[str]:
+    """Lower-case words of ``text``; signs such as ½ or ² alone are numbers, not words."""
+    words = LETTERS.findall((text or "").lower())
+    return words if not words or text.isascii() else [w for w in words if not w.isnumeric()]
+
+
 @dataclass
 class Frequencies:
     """Log frequency per language of every entry, as one matrix row each."""
@@ -138,7 +144,7 @@ def _identify(batches: Iterator[pd.DataFrame], model: LanguageModel, text_col: s
     for batch in batches:
         found = []
         for text in batch[text_col]:
-            words = LETTERS.findall((text or "").lower())
+            words = words_of(text)
             if not words or not model.languages:
                 found.append((UNKNOWN, 0.0))
                 continue

@@ -5,9 +5,10 @@ visits leaves best bin first, from a priority queue of tree nodes.  How many lea
 visits is found beforehand: visits widen until sample queries find the wanted share of
 their true neighbours.  Queries of neighbouring leaves form blocks of bounded size.  Each
 vector goes to the blocks that visit its leaf, spread over a fixed number of stripes, and a
-task streams the vectors of a block's stripe past its queries, keeping the best so far.  So
-a leaf that holds very many vectors is spread over tasks, and what a task returns depends
-on its queries alone.
+task streams the vectors of a block's stripe past its queries, keeping the best so far.  A
+query is compared with the vectors of the leaves that it visits itself, not with those that
+only others of its block visit.  A leaf that holds very many vectors is spread over several
+stripes, and what a task returns depends on its queries alone.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ ROWS_PER_LEAF = 200
 # Queries that a task holds, vectors it compares with them at once, and tasks that share the
 # vectors of one block of queries.
 BLOCK_QUERIES, CHUNK_VECTORS, STRIPES = 8192, 1000, 16
+# Vectors of one leaf that stay in one stripe.
+STRIPE_VECTORS = 2000
 
 
 @dataclass
@@ -117,46 +120,62 @@ def _usable(vector: str) -> Column:
 
 
 class BestFound:
-    """The k nearest vectors of each query among those offered so far."""
+    """The k nearest vectors of each query among those offered so far in leaves it visits."""
 
     def __init__(self, k: int):
         self.k = k
-        self.queries: list[tuple[int, np.ndarray]] = []
+        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.best: list[tuple[np.ndarray, np.ndarray]] = []
+        self.compared = 0
 
-    def ask(self, ids: np.ndarray, points: np.ndarray) -> None:
-        self.queries += zip(ids, points)
+    def ask(self, ids: np.ndarray, points: np.ndarray, visits: np.ndarray) -> None:
+        """Add queries; ``visits`` has a row of flags for each, one a leaf."""
+        self.parts.append((ids, points, visits))
         self.best += [(np.empty(0, np.int64), np.empty(0))] * len(ids)
 
-    def offer(self, ids: np.ndarray, points: np.ndarray) -> None:
-        asked = np.array([point for _, point in self.queries])
-        for at in range(0, len(ids), CHUNK_VECTORS):
-            self._compare(asked, ids[at:at + CHUNK_VECTORS], points[at:at + CHUNK_VECTORS])
-
-    def _compare(self, asked: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
-        near = asked @ points.T
+    def _queries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if len(self.parts) > 1:
+            self.parts = [tuple(map(np.concatenate, zip(*self.parts)))]
+        return self.parts[0]
+
+    def offer(self, ids: np.ndarray, points: np.ndarray, leaves: np.ndarray) -> None:
+        """Compare vectors, given in the order of their leaves, with the queries."""
+        for at in range(0, len(ids) if self.parts else 0, CHUNK_VECTORS):
+            part = slice(at, at + CHUNK_VECTORS)
+            self._compare(ids[part], points[part], leaves[part])
+
+    def _compare(self, ids: np.ndarray, points: np.ndarray, leaves: np.ndarray) -> None:
+        own_ids, asked, visits = self._queries()
+        here, starts = np.unique(leaves, return_index=True)
+        who = np.flatnonzero(visits[:, here].any(axis=1))
+        near = np.full((len(who), len(ids)), -np.inf)
+        for leaf, first, last in zip(here, starts, [*starts[1:], len(ids)]):
+            rows = np.flatnonzero(visits[who, leaf])
+            near[rows, first:last] = asked[who[rows]] @ points[first:last].T
+            self.compared += len(rows) * (last - first)
         least = np.array([scores[-1] if len(scores) == self.k else -np.inf
-                          for _, scores in self.best])
+                          for _, scores in map(self.best.__getitem__, who)])
         # The matrix product rounds differently from the final scores; a margin covers that.
-        near_enough = near >= (least - 1e-9 * (1 + np.abs(near).max(axis=1)))[:, None]
-        for i in np.flatnonzero(near_enough.any(axis=1)):
-            own, query = self.queries[i]
-            keep = np.flatnonzero(near_enough[i])
+        margin = 1e-9 * (1 + np.sqrt((asked[who] ** 2).sum(axis=1) * (points ** 2).sum(axis=1).max()))
+        near_enough = (near >= (least - margin)[:, None]) & (near > -np.inf)
+        for row in np.flatnonzero(near_enough.any(axis=1)):
+            i = who[row]
+            keep = np.flatnonzero(near_enough[row])
             if len(keep) > self.k + 1:
-                scores = near[i, keep]
+                scores = near[row, keep]
                 least_kept = np.partition(scores, -self.k - 1)[-self.k - 1]
-                keep = keep[scores >= least_kept - 1e-9 * (1 + abs(least_kept))]
-            keep = keep[ids[keep] != own]
+                keep = keep[scores >= least_kept - margin[row]]
+            keep = keep[ids[keep] != own_ids[i]]
             # Row by row, so that equal vectors score equal wherever they are compared.
-            exact = (points[keep] * query).sum(axis=1)
+            exact = (points[keep] * asked[i]).sum(axis=1)
             found = np.concatenate([self.best[i][0], ids[keep]])
             scores = np.concatenate([self.best[i][1], exact])
             order = np.lexsort((found, -scores))[:self.k]
             self.best[i] = found[order], scores[order]
 
     def rows(self) -> pd.DataFrame:
-        found = [(query, i, score) for (query, _), best in zip(self.queries, self.best)
-                 for i, score in zip(*best)]
+        ids = self._queries()[0] if self.parts else ()
+        found = [(query, i, score) for query, best in zip(ids, self.best) for i, score in zip(*best)]
         return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype(
             {"query_id": "int64", "id": "int64", "score": "float64"})
 
@@ -165,6 +184,12 @@ def _points(vectors: pd.Series) -> np.ndarray:
     return np.array(list(vectors), np.float64).reshape(len(vectors), -1)
 
 
+def _flags(leaves: pd.Series) -> np.ndarray:
+    """One row of flags for each packed set of leaves."""
+    return np.unpackbits(np.frombuffer(b"".join(leaves), np.uint8).reshape(len(leaves), -1),
+                         axis=1).astype(bool)
+
+
 def _search(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
     """Search rows sorted by (block, stripe), the queries of each before its vectors."""
     current, best = None, BestFound(k)
@@ -176,7 +201,8 @@ def _search(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
             asked = rows["asked"].to_numpy(bool)
             for take, part in ((best.ask, rows[asked]), (best.offer, rows[~asked])):
                 if len(part):
-                    take(part["id"].to_numpy(), _points(part["v"]))
+                    take(part["id"].to_numpy(), _points(part["v"]),
+                         _flags(part["leaves"]) if take == best.ask else part["leaf"].to_numpy())
     yield best.rows()
 
 
@@ -196,21 +222,9 @@ def _query_blocks(asked: dict[int, int]) -> list[tuple[int, int, int]]:
     return placed
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", recall: float = 0.97,
-                       sample_rows: int = 20_000) -> DataFrame:
-    """The ``k`` rows with the largest inner product for every row where ``queries`` holds.
-
-    Returns (query_id, rank, id, score), nearest first and ties by smaller id; a row is not
-    its own neighbour.  Scores are in double precision on the vectors as given.  The tree
-    is fitted on about ``sample_rows`` rows; every row is indexed.  ``recall`` is the share
-    of true neighbours that sample queries must find.  Queries get all other rows if there
-    are at most ``k``.
-
-    Vectors that are null, all zero, or hold a null or non-finite number take no part, nor
-    do rows without an id or with another length than most.  Exact repeats of a row count
-    once.  An empty table gives an empty result.
-    """
+def plan_comparisons(vectors: DataFrame, queries: Column, k: int, id_col: str, vector_col: str,
+                     recall: float, sample_rows: int) -> DataFrame:
+    """The rows of every block and stripe: its queries with the leaves they visit, and its vectors."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"),
                           F.col(vector_col).cast("array<double>").alias("v"),
                           F.coalesce(queries, F.lit(False)).alias("asks"))
@@ -234,31 +248,62 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
     # One row per leaf, MAX_LEAVES at most.
     leaves = placed.groupBy("leaf").agg(F.count("*").alias("n"), F.count_if("asks").alias("asked")).collect()
     filled = {r.leaf: r.n for r in leaves}
-    blocks = placed.sparkSession.createDataFrame(
+    spark = placed.sparkSession
+    blocks = spark.createDataFrame(
         _query_blocks({r.leaf: r.asked for r in leaves if r.asked}), "leaf long, first long, parts long")
     asked = (placed.where("asks").join(F.broadcast(blocks), "leaf")
              .select("id", "v", (F.col("first") + F.pmod(F.xxhash64("id"), "parts")).alias("block")))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        visited = set()
         for b in batches:
-            for block, query in zip(b["block"], b["v"]):
+            visited = np.zeros((len(b), len(tree.children)), bool)
+            for row, query in zip(visited, b["v"]):
                 seen = 0
                 for n, leaf in enumerate(tree.leaves_for(query)):
                     if n >= visits and seen > k:
                         break
-                    if leaf in filled:
-                        visited.add((block, leaf))
-                        seen += filled[leaf]
-        yield pd.DataFrame(sorted(visited), columns=["block", "leaf"]).astype("int64")
-    visited = checkpoint(asked.repartition("block").mapInPandas(visit, "block long, leaf long"))
-    stripe = F.pmod(F.xxhash64("id", F.lit("stripe")), F.lit(STRIPES))
-    offered = join_dimension(placed.select("id", "v", "leaf"), visited, "leaf").select(
-        "block", stripe.alias("stripe"), F.lit(False).alias("asked"), "id", "v")
+                    row[leaf] = leaf in filled
+                    seen += filled.get(leaf, 0)
+            yield b.assign(leaves=[row.tobytes() for row in np.packbits(visited, axis=1)])
+    asked = checkpoint(asked.mapInPandas(visit, "id long, v array<double>, block long, leaves binary"))
+
+    def visited_by_any(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame([(block, leaf) for block, rows in b.groupby("block")["leaves"]
+                                for leaf in np.flatnonzero(_flags(rows).any(axis=0))],
+                               columns=["block", "leaf"]).astype("int64")
+    visited = checkpoint(asked.select("block", "leaves")
+                         .mapInPandas(visited_by_any, "block long, leaf long").distinct())
+    spread = F.broadcast(spark.createDataFrame(
+        [(r.leaf, min(STRIPES, -(-r.n // STRIPE_VECTORS))) for r in leaves], "leaf long, spread long"))
+    stripe = F.pmod(F.pmod(F.xxhash64("leaf"), F.lit(STRIPES)) + F.pmod(F.xxhash64("id"), "spread"), F.lit(STRIPES))
+    offered = join_dimension(placed.select("id", "v", "leaf").join(spread, "leaf"), visited, "leaf").select(
+        "block", stripe.alias("stripe"), F.lit(False).alias("asked"), "id", "v", "leaf",
+        F.lit(None).cast("binary").alias("leaves"))
     stripes = F.explode(F.sequence(F.lit(0), F.lit(STRIPES - 1)).cast("array<long>"))
-    questions = asked.select("block", stripes.alias("stripe"), F.lit(True).alias("asked"), "id", "v")
-    found = (questions.unionByName(offered).repartition("block", "stripe")
-             .sortWithinPartitions("block", "stripe", F.desc("asked"))
+    questions = asked.select("block", stripes.alias("stripe"), F.lit(True).alias("asked"), "id", "v",
+                             F.lit(0).cast("long").alias("leaf"), "leaves")
+    return questions.unionByName(offered)
+
+
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
+                       vector_col: str = "embedding", recall: float = 0.97,
+                       sample_rows: int = 20_000) -> DataFrame:
+    """The ``k`` rows with the largest inner product for every row where ``queries`` holds.
+
+    Returns (query_id, rank, id, score), nearest first and ties by smaller id; a row is not
+    its own neighbour.  Scores are in double precision on the vectors as given.  The tree
+    is fitted on about ``sample_rows`` rows; every row is indexed.  ``recall`` is the share
+    of true neighbours that sample queries must find.  Queries get all other rows if there
+    are at most ``k``.
+
+    Vectors that are null, all zero, or hold a null or non-finite number take no part, nor
+    do rows without an id or with another length than most.  Exact repeats of a row count
+    once.  An empty table gives an empty result.
+    """
+    work = plan_comparisons(vectors, queries, k, id_col, vector_col, recall, sample_rows)
+    found = (work.repartition("block", "stripe")
+             .sortWithinPartitions("block", "stripe", F.desc("asked"), "leaf")
              .mapInPandas(lambda it: _search(it, k), "query_id long, id long, score double"))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)

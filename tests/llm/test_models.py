@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from market_movers.llm import jobs
 from market_movers.llm.chat_format import rotate_perspectives
+from market_movers.llm.language_id import fit_language_model, identify_languages
 from market_movers.llm.secret_scan import rule_findings, scan_secrets
 from market_movers.llm.toxicity import LexiconTrie, Screen, choose_terms
 from market_movers.llm.url_filter import judge_pages
 from market_movers.llm.vector_search import (
-    BLOCK_QUERIES, CHUNK_VECTORS, BestFound, _query_blocks, nearest_neighbours)
+    BLOCK_QUERIES, CHUNK_VECTORS, BestFound, _flags, _query_blocks, nearest_neighbours,
+    plan_comparisons)
 
 
 def test_language_of_held_out_documents(spark, data_root):
@@ -24,6 +26,15 @@ def test_language_of_held_out_documents(spark, data_root):
     assert right > 0.97
 
 
+def test_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, t, "fr") for i, t in enumerate(["un deux trois", "un deux", "deux un"] * 5)],
+                                 "doc_id long, text string, lang string")
+    odd = ["½ ²", "①", "12 ..", "", None, "x²", "deux ½"]
+    rows = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(rows, fit_language_model(docs)).collect()}
+    assert [got[i] for i in range(7)] == ["und"] * 5 + ["fr"] * 2
+
+
 def test_misspelled_and_quoted_terms():
     screen = Screen(LexiconTrie({"stupid": 7.0, "scum": 7.0}, {"vequ": 5.0}))
     rows = screen.findings(["stupid", "stup1d", "he said \"you stupid man\" and left", "scam", None,
@@ -72,15 +83,48 @@ def test_best_of_many_chunks():
     points = r.integers(-2, 3, (2 * CHUNK_VECTORS + 10, 4)).astype(float)     # very many ties
     ids = r.permutation(len(points))
     best = BestFound(5)
-    best.ask(ids[:7], points[:7])
-    best.offer(ids[:900], points[:900])
-    best.offer(ids[900:], points[900:])
+    leaves = np.sort(r.integers(0, 6, len(points)))
+    best.ask(ids[:5], points[:5], np.ones((5, 6), bool))
+    best.ask(ids[5:7], points[5:7], np.ones((2, 6), bool))
+    best.offer(ids[:900], points[:900], leaves[:900])
+    best.offer(ids[900:], points[900:], leaves[900:])
     for own, found in best.rows().groupby("query_id"):
         near = points @ points[ids == own][0]
         order = [i for i in np.lexsort((ids, -near)) if ids[i] != own][:5]
         assert list(found["id"]) == list(ids[order]) and list(found["score"]) == list(near[order])
 
 
+def test_queries_are_compared_with_the_leaves_they_visit():
+    best = BestFound(2)
+    best.ask(np.array([1, 2]), np.eye(2), np.array([[True, False], [False, True]]))
+    best.offer(np.array([3, 4, 5]), np.array([[1.0, 9.0], [2.0, 9.0], [9.0, 1.0]]), np.array([0, 0, 1]))
+    assert best.compared == 3
+    assert best.rows().values.tolist() == [[1, 4, 2.0], [1, 3, 1.0], [2, 5, 1.0]]
+
+
+def test_clustered_vectors_are_found_among_few(spark):
+    r = np.random.default_rng(6)
+    centers = r.standard_normal((100, 16))
+    points = centers[r.integers(0, 100, 12000)] + 0.2 * r.standard_normal((12000, 16))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    asks = F.col("vec_id") % 20 == 0
+    work = plan_comparisons(table, asks, 20, "vec_id", "embedding", 0.97, 20_000)
+    work = work.toPandas().sort_values(["block", "stripe", "leaf"])
+    compared = 0
+    for _, cell in work.groupby(["block", "stripe"]):
+        best, asked = BestFound(20), cell["asked"].to_numpy(bool)
+        best.ask(cell["id"][asked].to_numpy(), np.array(list(cell["v"][asked])), _flags(cell["leaves"][asked]))
+        best.offer(cell["id"][~asked].to_numpy(), np.array(list(cell["v"][~asked])), cell["leaf"][~asked].to_numpy())
+        compared += best.compared
+    assert compared < 0.5 * 600 * 12000
+    hits = 0
+    for query, found in nearest_neighbours(table, asks).toPandas().groupby("query_id"):
+        near = points @ points[query]
+        near[query] = -np.inf
+        hits += len(set(np.argsort(-near)[:20]) & set(found["vec_id"]))
+    assert hits >= 0.9 * 600 * 20
+
+
 def test_query_blocks_are_bounded():
     n = BLOCK_QUERIES
     assert _query_blocks({}) == []
