@@ -8,14 +8,15 @@ vocabulary cannot.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from market_movers.llm.judging import Judge, judge_texts
 from market_movers.llm.sampling import sample_per_class
 
 UNKNOWN = "und"
@@ -138,33 +139,24 @@ class Judged:
         return self.logs[at].sum(axis=0, dtype=np.float64)
 
 
-def _identify(batches: Iterator[pd.DataFrame], model: LanguageModel, text_col: str,
-              keep: tuple[str, ...]) -> Iterator[pd.DataFrame]:
-    judged = Judged(model)
-    for batch in batches:
-        found = []
-        for text in batch[text_col]:
-            words = words_of(text)
-            if not words or not model.languages:
-                found.append((UNKNOWN, 0.0))
-                continue
-            total = judged.total(words)
-            chance = np.exp(total - total.max())
-            best = int(total.argmax())
-            found.append((model.languages[best], float(chance[best] / chance.sum())))
-        yield batch[list(keep)].assign(lang_pred=[f[0] for f in found],
-                                       score=[f[1] for f in found])
-
-
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                        keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns of every row with lang_pred and score, the chance of that language.
 
     All words of the text count.  A text that is null or holds no letter is ``und`` with
     score 0, and so is every text if the model knows no language.  Equal chances go to the
-    first language in alphabetical order.
+    first language in alphabetical order.  Kept columns named lang_pred or score are replaced.
     """
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return (docs.select(*dict.fromkeys((*keep, text_col)))
-            .mapInPandas(lambda it: _identify(it, model, text_col, keep),
-                         f"{fields}, lang_pred string, score double"))
+    def make_judge() -> Judge:
+        judged = Judged(model)
+
+        def identify(text: str | None) -> tuple[str, float]:
+            words = words_of(text)
+            if not words or not model.languages:
+                return UNKNOWN, 0.0
+            total = judged.total(words)
+            chance = np.exp(total - total.max())
+            best = int(total.argmax())
+            return model.languages[best], float(chance[best] / chance.sum())
+        return lambda texts: list(zip(*map(identify, texts))) or [[], []]
+    return judge_texts(docs, text_col, keep, {"lang_pred": pa.string(), "score": pa.float64()}, make_judge)

@@ -3,8 +3,8 @@
 The lexicon is learned: words, and stems with many endings, that labelled toxic documents
 use and others do not.  It is held as a trie.  A Levenshtein automaton runs along the trie
 and so finds misspelled terms without comparing a word with every term.  Each finding is
-weighed by where it stands: inside quotation marks it is reported speech more often than
-abuse.  A small logistic model turns the findings of a document into a probability.
+weighed by where it stands: in quotation marks, in a quoted line of a reply, or after a verb
+such as "said" in the same sentence it is reported speech more often than abuse.  A small logistic model turns the findings of a document into a probability.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from market_movers.llm.judging import Judge, judge_texts
 from market_movers.llm.sampling import sample_per_class
 from market_movers.operators.joins import join_dimension
 
@@ -28,6 +30,17 @@ TOKEN = re.compile(r"[^\W_](?:[\w*@$!'-]*[^\W_])?")
 QUOTATION = re.compile(r"""(?<![^\s(:,])(?:"(?=\S)[^"\n]*(?<=\S)"|“(?=\S)[^“”\n]*(?<=\S)”
     |„(?=\S)[^„“”\n]*(?<=\S)[“”]|«[^«»\n]*»|‹[^‹›\n]*›
     |['‘](?=\S)(?:[^'‘’\n]|(?<=\w)['’](?=\w))*(?<=\S)['’](?!\w))""", re.VERBOSE)
+# Lines that a reply quotes.
+REPLY = re.compile(r"^[ \t]*>.*", re.MULTILINE)
+# A sentence that reports what others said, up to the finding; English, German, French and
+# Spanish.  Whoever speaks of themselves still speaks.
+REPORTED = re.compile(r"""(?<!\bi\s)(?<!\bich\s)(?<!\bje\s)(?<!\byo\s)\b(?:
+    said|says|told|tells|called|calls|wrote|writes|claimed|claims|shouted|accused|described
+    |sagte|sagt|nannte|nennt|schrieb|schreibt|behauptete|behauptet|beschimpfte
+    |dit|disait|appelle|appelait|traite|traitait|écrit|écrivait|prétend|prétendait
+    |dijo|dice|llamó|llama|escribió|escribe|afirmó|afirma|insultó)\b[^.!?\n]*\Z""", re.VERBOSE | re.IGNORECASE)
+# Characters before a finding in which such a verb counts.
+REACH = 80
 # Terms shorter than this must be spelled exactly; longer ones may have one error.
 FUZZY_LENGTH = 5
 REMEMBERED = 300_000
@@ -36,7 +49,7 @@ MIN_DOCS = 3
 # Terms expected to pass by chance alone, over the whole lexicon.
 CHANCE_TERMS = 0.01
 # What the model reads of a document: the weight of its most telling finding outside and
-# inside quotations, how many there are outside (as a logarithm), and a constant.
+# in reported speech, how many there are outside (as a logarithm), and a constant.
 FEATURES = ["direct", "quoted", "amount", "constant"]
 # A misspelled term counts so much of the term itself.
 MISSPELLED = 0.8
@@ -111,9 +124,18 @@ def _step(word: str, letter: str, row: tuple, above: tuple | None, last: str) ->
 
 
 def quotations(text: str) -> tuple[list[int], list[int]]:
-    """Where the quotations of ``text`` start and end, in order."""
-    found = [m.span() for m in QUOTATION.finditer(text)]
-    return [a for a, _ in found], [b for _, b in found]
+    """Where the quotations and quoted lines of ``text`` start and end, in order."""
+    starts, ends = [], []
+    for start, end in sorted(m.span() for p in (QUOTATION, REPLY) for m in p.finditer(text)):
+        if not ends or end > ends[-1]:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def is_reported(text: str, start: int) -> bool:
+    """Whether the sentence before ``start`` says that somebody else said what follows."""
+    return bool(REPORTED.search(text[max(0, start - REACH):start]))
 
 
 class Screen:
@@ -146,7 +168,8 @@ class Screen:
                     weight = self.weight(m.group().lower())
                     if weight:
                         before = bisect(starts, m.start())
-                        inside = before > 0 and m.end() <= ends[before - 1]
+                        inside = (before > 0 and m.end() <= ends[before - 1]
+                                  or is_reported(text, m.start()))
                         row[int(inside)] = max(row[int(inside)], weight)
                         row[2] += not inside
         rows[:, 2] = np.log2(np.maximum(1, rows[:, 2]))
@@ -261,14 +284,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
                    keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns of every row and its score, the chance that it is labelled toxic.
 
-    Whole texts are searched.  Null and empty texts have no findings and a low score.
+    Whole texts are searched.  Null and empty texts have no findings and a low score.  A kept
+    column named score is replaced.
     """
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def make_judge() -> Judge:
         screen = Screen(model.trie)
-        for b in batches:
-            yield b.drop(columns="text").assign(
-                score=model.scores(screen.findings(list(b["text"]))))
-    return (docs.select(*keep, F.col(text_col).alias("text"))
-            .mapInPandas(score, f"{fields}, score double"))
+        return lambda texts: [model.scores(screen.findings(texts))]
+    return judge_texts(docs, text_col, keep, {"score": pa.float64()}, make_judge)

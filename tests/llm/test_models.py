@@ -1,6 +1,7 @@
 """Learned operators on held-out rows and small made-up cases."""
 
 import random
+import string
 
 import numpy as np
 import pandas as pd
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from market_movers.llm import jobs
 from market_movers.llm.chat_format import rotate_perspectives
 from market_movers.llm.language_id import fit_language_model, identify_languages
-from market_movers.llm.secret_scan import rule_findings, scan_secrets
-from market_movers.llm.toxicity import LexiconTrie, Screen, choose_terms
+from market_movers.llm.secret_scan import (
+    CANDIDATE, candidates, fit_network, rule_findings, scan_secrets, scan_text)
+from market_movers.llm.toxicity import (
+    PRIOR, LexiconTrie, Screen, ToxicityModel, choose_terms, fit_toxicity, score_toxicity)
 from market_movers.llm.url_filter import judge_pages
 from market_movers.llm.vector_search import (
     BLOCK_QUERIES, CHUNK_VECTORS, BestFound, _flags, _query_blocks, nearest_neighbours,
@@ -56,6 +59,66 @@ def test_secret_scan_without_network(spark):
     assert {r.doc_id: len(r.spans) for r in scan_secrets(rows, None).collect()} == {1: 0, 2: 0, 3: 1}
 
 
+def test_keys_without_a_telling_word_are_found(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    network = fit_network(docs)
+    r = random.Random(5)
+    letters = string.ascii_letters + string.digits
+    texts = [x.text for x in docs.where("length(text) > 200").orderBy("doc_id").limit(300).collect()]
+    hits = alarms = 0
+    for text in texts:
+        at = text.find(" ", 100) + 1
+        key = "".join(r.choices(letters, k=24))         # made-up key
+        spans = {(s["start"], s["end"]) for s in scan_text(f"{text[:at]}{key} {text[at:]}", network)
+                 if s["kind"] == "model"}
+        hits += (at, at + 24) in spans
+        alarms += len(spans - {(at, at + 24)})
+    assert hits >= 0.85 * 300 and alarms <= 0.02 * 300
+    names = ["market-movers-session-ranking", "internationalization", "ThisIsSomeLongClassName", "_" * 24]
+    assert not any(scan_text(f"see {name} there", network) for name in names)
+
+
+def test_candidates_are_the_runs_that_no_rule_covers():
+    r = random.Random(9)
+    for _ in range(300):
+        # Made-up text with overlapping, touching and nested findings.
+        text = "".join(r.choice(["token=", "AKIA", "0123456789abcdef", "ABCDEFGHIJKLMNOP", "xyzw", " ", "é", '"', "."])
+                       for _ in range(30))
+        known = rule_findings(text)
+        plain = [m.span() for m in CANDIDATE.finditer(text)
+                 if not any(a <= m.start() and m.end() <= b for a, b, _ in known)]
+        assert list(candidates(text, known)) == plain
+
+
+def test_reported_abuse_scores_lower():
+    # Made-up sentences.
+    model = ToxicityModel(LexiconTrie({"stupid": 7.0, "idiot": 7.0}, {}), PRIOR)
+    texts = ["You are stupid.", "I said you are stupid.", "They left. You are stupid",
+             "She said he was stupid, and reported him for it.", "> you are stupid\nPlease stop.",
+             "Er sagte, sie sei stupid.", 'He called him an "idiot".']
+    scores = model.scores(Screen(model.trie).findings(texts))
+    assert max(scores[3:]) < 0.5 * min(scores[:3])
+
+
+def test_result_columns_replace_kept_ones_and_ids_stay_exact(spark):
+    rows = spark.createDataFrame([(2**60 + 1, "x", "y", None), (None, "x", "y", "idiot")],
+                                 "doc_id long, score string, spans string, text string")
+    keep = ("doc_id", "score", "spans", "text")
+    toxic = score_toxicity(rows, ToxicityModel(LexiconTrie({"idiot": 7.0}, {}), PRIOR), keep=keep)
+    secret = scan_secrets(rows, None, keep=keep)
+    assert toxic.columns == ["doc_id", "spans", "text", "score"] and secret.columns == ["doc_id", "score", "text", "spans"]
+    assert {r.doc_id for r in toxic.collect()} == {r.doc_id for r in secret.collect()} == {2**60 + 1, None}
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert score_toxicity(docs, fit_toxicity(docs, labels)).count() == 0
+    assert fit_network(docs) is None and scan_secrets(docs, None).count() == 0
+    assert rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+    assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_neighbours_against_brute_force(spark):
     r = np.random.default_rng(1)
     centers = r.standard_normal((20, 16))

@@ -35,3 +35,25 @@ def test_repeated_rows_stay_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(str, kept)) == sorted(str(r) for r in docs.collect()[1:])
+
+
+def test_stages_take_columns_named_like_their_own(spark, small_dir):
+    names = ["score", "Lang_Pred", "copy", "_copies", "copies", "_id", "_version", "n_lines", "kept", "spans", "id"]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("doc_id < 60").select(
+        "*", *(F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names))
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        kept = stage(spark, docs, small_dir)
+        same = [n for n in names if n != "copy" or i < 4]
+        assert sorted(kept.columns) == sorted(docs.columns)
+        assert kept.where(" or ".join(f"{n} <> concat('{n} ', doc_id)" for n in same)).isEmpty()
+        docs = kept
+    assert docs.count() > 30
+
+
+def test_identified_language_is_kept(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    blanked = docs.withColumn("lang", F.when(F.col("doc_id") % 5 > 0, F.col("lang")))
+    kept = corpus_pipeline.identify_language(spark, blanked, "").where("doc_id % 5 = 0").select("doc_id", "lang")
+    right = kept.join(docs.select("doc_id", F.col("lang").alias("stated")), "doc_id").agg(
+        F.avg((F.col("lang") == F.col("stated")).cast("double"))).first()[0]
+    assert right > 0.97
