@@ -23,16 +23,34 @@ from market_movers.operators.joins import join_dimension
 from market_movers.session import checkpoint, work_dir
 
 
+# Chance above which the identified language replaces another one that a document states.
+SURE = 0.99
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns c0, c1 and so on, which clash with none that an operator adds."""
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _named(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return docs.select(*(F.col(c).alias(name) for name, c in names.items()))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in some language; those without a letter go.
+    """Keep documents written in some language, and set ``lang`` to it; those without a letter go.
 
-    Without labels to learn from every language is unknown, and all texts with a letter stay.
+    A stated language stays unless another one is nearly certain.  Without labels to learn
+    from every language is unknown, and all texts with a letter stay as they are.
     """
-    model = fit_language_model(docs)
+    rows, names = _numbered(docs)
+    model = fit_language_model(rows, names["doc_id"], names["text"], names["lang"])
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(docs, model, keep=tuple(docs.columns))
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    judged = identify_languages(rows, model, names["text"], keep=tuple(rows.columns))
+    stated = F.col(names["lang"])
+    lang = F.when(stated.isNull() | (F.col("score") >= SURE), F.col("lang_pred")).otherwise(stated)
+    return _named(judged.where(F.col("lang_pred") != UNKNOWN).withColumn(names["lang"], lang), names)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +58,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Documents of which nothing is left go.
     """
-    rest = without_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return rest.where((F.col("n_dropped") == 0) | (F.trim("text") != "")).select(*docs.columns)
+    rows, names = _numbered(docs)
+    text = names["text"]
+    rest = without_repeated_lines(rows, names["doc_id"], text).where(
+        (F.col("n_dropped") == 0) | (F.trim(text) != ""))
+    if "n_chars" in names:
+        rest = rest.withColumn(names["n_chars"], F.char_length(text).cast("long"))
+    return _named(rest, names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -71,13 +94,16 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources reach their target weights.
 
-    Adds ``copy``, the number of the copy from 1.
+    Adds ``copy``, the number of the copy from 1; a column of that name is replaced.
     """
     times = checkpoint(mix_sources(docs).where("doc_id is not null").groupBy("doc_id")
-                       .agg(F.max("copies").cast("int").alias("_copies")))
-    copies = F.coalesce("_copies", F.lit(1))
-    return (join_dimension(docs, times, "doc_id", "left").where(copies > 0)
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), copies)).alias("copy")))
+                       .agg(F.max("copies").cast("int").alias("copies")))
+    rows, names = _numbered(docs)
+    names = {name: c for name, c in names.items() if name.lower() != "copy"}
+    times = times.withColumnRenamed("doc_id", names["doc_id"])
+    copies = F.coalesce("copies", F.lit(1))
+    rows = join_dimension(rows, times, names["doc_id"], "left").where(copies > 0)
+    return _named(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))), names | {"copy": "copy"})
 
 
 STAGES = [
