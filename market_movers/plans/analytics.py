@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from market_movers.functions import decimal_number, gain, price, ratio, ratio_minus_one, whole_number
+from market_movers.functions import decimal_number, gain, price, ratio_minus_one, whole_number
 from market_movers.operators import landing as lnd
 from market_movers.operators.cleaning import clean_equity
 from market_movers.operators.joins import join_dimension
@@ -71,13 +71,19 @@ def volume_leaders(landing: DataFrame, lines: DataFrame, k: int = 10) -> DataFra
 
 
 def session_turnover_by_series(landing: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per landed session and series: quotes, and total quantity, value and trades."""
+    """Per landed session and series: quotes, and total quantity, value and trades.
+
+    Totals are added up as decimals; one beyond 64 bits is null.
+    """
+    def total(col):
+        return F.coalesce(F.sum(F.col(col).cast("decimal(28,0)")), F.lit(0)).try_cast("bigint")
+
     q = _landed_with_fields(landing, lines)
     return q.groupBy("trade_date", "series").agg(
         F.count("*").alias("quotes"),
-        F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("total_qty"),
+        total("qty").alias("total_qty"),
         F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(30,2)").alias("total_value"),
-        F.coalesce(F.sum("trades"), F.lit(0)).cast("long").alias("total_trades"))
+        total("trades").alias("total_trades"))
 
 
 def average_traded_price(landing: DataFrame, lines: DataFrame) -> DataFrame:
@@ -234,21 +240,24 @@ def series_migration(history: DataFrame) -> DataFrame:
         "symbol", "trade_date", "previous_date", "from_series", "to_series")
 
 
-def split_adjusted_closes(landing: DataFrame, lines: DataFrame, tolerance: float = 0.02) -> DataFrame:
+def split_factor(previous_close, prevclose):
+    """The whole number, 2 or more, nearest to actual over stated previous close; null unless they
+    are within 2% of that multiple.  Decided exactly, on hundredths."""
+    actual, stated = (F.col(previous_close) * 100).cast("long"), (F.col(prevclose) * 100).cast("long")
+    factor = F.floor(F.try_divide((2 * actual + stated).cast("double"), (2 * stated).cast("double")))
+    expected = factor * stated
+    return F.when((stated > 0) & (factor >= 2) & (50 * F.abs(actual - expected) <= expected), factor)
+
+
+def split_adjusted_closes(landing: DataFrame, lines: DataFrame) -> DataFrame:
     """Landed EQ closes back-adjusted for splits detected from the stated previous close."""
-    q = (lnd.session_quotes(landing, lines, keep_line=True).where(F.col("series") == "EQ")
-         .select("symbol", "trade_date", "close_price", price("line.prevclose").alias("prevclose")))
     w = by_symbol()
-    prev_close = F.lag("close_price").over(w)
-    r = F.when(F.lag("trade_date").over(w).isNotNull()
-               & (F.col("prevclose").isNull() | (F.col("prevclose") != prev_close)),
-               ratio(prev_close, "prevclose"))
-    with_ratio = q.withColumn("ratio", r)
-    whole = F.round("ratio")
-    factor = F.when((whole >= 2) & (F.abs(F.col("ratio") / whole - 1) <= tolerance), whole)
+    q = (lnd.session_quotes(landing, lines, keep_line=True).where(F.col("series") == "EQ")
+         .select("symbol", "trade_date", "close_price", price("line.prevclose").alias("prevclose"))
+         .withColumn("previous_close", F.lag("close_price").over(w))
+         .withColumn("factor", split_factor("previous_close", "prevclose")))
     later = w.rowsBetween(1, Window.unboundedFollowing)
-    adj = with_ratio.withColumn("factor", factor).withColumn(
-        "adjustment", F.coalesce(F.product("factor").over(later), F.lit(1.0)))
+    adj = q.withColumn("adjustment", F.coalesce(F.product("factor").over(later), F.lit(1.0)))
     return adj.select("symbol", "trade_date", F.col("close_price").alias("close"), "adjustment",
                       (F.col("close_price").cast("double") / F.col("adjustment")).alias("adjusted_close"))
 
@@ -257,16 +266,13 @@ def split_events(landing: DataFrame, lines: DataFrame) -> DataFrame:
     """Calendar of stock splits: EQ quotes whose stated previous close is a whole fraction
     (1/2 or less, within 2%) of the actual one.
 
-    ``factor`` is the whole number nearest to previous_close / prevclose, decided exactly on
-    hundredths; ``trade_date`` is the first session at the new price level.
+    ``factor`` is the whole number that :func:`split_adjusted_closes` applies; ``trade_date`` is
+    the first session at the new price level.
     """
-    moved = prevclose_mismatch(landing, lines).where((F.col("series") == "EQ") & (F.col("prevclose") > 0))
-    cents = moved.select("*", (F.col("previous_close") * 100).cast("long").alias("actual"),
-                         (F.col("prevclose") * 100).cast("long").alias("stated"))
-    factors = cents.withColumn("factor", F.expr("(2 * actual + stated) div (2 * stated)"))
-    expected = F.col("factor") * F.col("stated")
-    return factors.where((F.col("factor") >= 2) & (50 * F.abs(F.col("actual") - expected) <= expected)).select(
-        "symbol", "trade_date", "previous_date", "factor", "previous_close", "prevclose")
+    moved = prevclose_mismatch(landing, lines).where(F.col("series") == "EQ")
+    return (moved.withColumn("factor", split_factor("previous_close", "prevclose"))
+            .where(F.col("factor").isNotNull())
+            .select("symbol", "trade_date", "previous_date", "factor", "previous_close", "prevclose"))
 
 
 def adjusted_period_top_gainers(landing: DataFrame, lines: DataFrame, listing: DataFrame,

@@ -9,11 +9,12 @@ p AS (
   SELECT *, lag(trade_date) OVER w AS pd, lag(close_price) OVER w AS pc
   FROM q WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
 r AS (
-  SELECT *, CASE WHEN pd IS NOT NULL AND (prevclose IS NULL OR prevclose <> pc)
-                 THEN CAST(pc * 100 AS DOUBLE) / NULLIF(CAST(prevclose * 100 AS DOUBLE), 0) END AS ratio
+  SELECT *, CASE WHEN pd IS NOT NULL AND prevclose > 0
+                 THEN floor(CAST(pc AS DOUBLE) / CAST(prevclose AS DOUBLE) + 0.5) END AS whole
   FROM p),
 f AS (
-  SELECT *, CASE WHEN round(ratio) >= 2 AND abs(ratio / round(ratio) - 1) <= 0.02 THEN round(ratio) END AS factor
+  SELECT *, CASE WHEN whole >= 2 AND abs(pc - CAST(whole AS BIGINT) * prevclose) * 50 <= CAST(whole AS BIGINT) * prevclose
+                 THEN whole END AS factor
   FROM r)
 SELECT symbol, trade_date, close_price AS close,
        coalesce(product(factor) OVER (PARTITION BY symbol ORDER BY trade_date

@@ -4,8 +4,10 @@ import datetime as dt
 
 import pytest
 
-from market_movers.plans.analytics import adjusted_period_top_gainers, price_bars, split_events
+from market_movers.plans.analytics import (
+    adjusted_period_top_gainers, price_bars, session_turnover_by_series, split_adjusted_closes, split_events)
 from market_movers.plans.common import as_date
+from tests.quote_files import evening, landed as quote_files
 
 FIELDS = ["symbol", "series", "open", "high", "low", "close", "last", "prevclose", "tottrdqty",
           "tottrdval", "session_text", "totaltrades", "isin"]
@@ -56,3 +58,23 @@ def test_split_is_no_loss(spark, landed):
 
 def test_dates_may_be_unpadded():
     assert as_date("2024-6-05") == as_date("2024-06-05") == dt.date(2024, 6, 5)
+
+
+def test_both_split_jobs_use_one_factor(spark):
+    # 204 to 100 is exactly 2% off a factor of 2; 204.01 is further.
+    files = [(1, 4, evening(4)), (2, 5, evening(5))]
+    quotes = [{"delivery": 1, "symbol": "AA", "close": "204"}, {"delivery": 2, "symbol": "AA", "prevclose": "100"},
+              {"delivery": 1, "symbol": "BB", "close": "204.01"}, {"delivery": 2, "symbol": "BB", "prevclose": "100"}]
+    data = quote_files(spark, files, quotes)
+    assert [(r.symbol, r.factor) for r in split_events(*data).collect()] == [("AA", 2)]
+    first = split_adjusted_closes(*data).where("trade_date = '2024-01-04'").collect()
+    assert sorted((r.symbol, r.adjustment, r.adjusted_close) for r in first) == [("AA", 2.0, 102.0), ("BB", 1.0, 204.01)]
+
+
+def test_turnover_beyond_64_bits_is_null(spark):
+    most = str(2 ** 63 - 1)
+    quotes = [{"delivery": 1, "symbol": s, "series": series, "tottrdqty": most, "totaltrades": "3"}
+              for s, series in (("AA", "EQ"), ("BB", "EQ"), ("AA", "BE"))]
+    rows = session_turnover_by_series(*quote_files(spark, [(1, 4, evening(4))], quotes)).collect()
+    assert sorted((r.series, r.quotes, r.total_qty, r.total_trades) for r in rows) == [
+        ("BE", 1, 2 ** 63 - 1, 3), ("EQ", 2, None, 6)]
