@@ -8,7 +8,8 @@ session's shared work folder and return what they wrote).
 from __future__ import annotations
 
 from market_movers.plans import (
-    analytics, approximate, correlation, loads, models, quality, rankings, revisions)
+    analytics, approximate, correlation, identities, loads, lookups, models, patterns, publication, quality,
+    rankings, revisions, windows)
 from market_movers.streaming import jobs as streaming_jobs
 
 JOBS = {
@@ -43,6 +44,16 @@ JOBS = {
     "quote_version_history": revisions.run_quote_version_history,
     "top_gainer_follow_through": revisions.run_top_gainer_follow_through,
     "thirty_session_reports": loads.run_thirty_session_reports,
+    "top_gainers_as_known": revisions.run_top_gainers_as_known,
+    "period_gains_any_window": windows.run_period_gains_any_window,
+    "symbol_history_lookup": lookups.run_symbol_history_lookup,
+    "gated_session_publication": publication.run_gated_session_publication,
+    # identities and patterns
+    "unlisted_symbol_suggestions": identities.run_unlisted_symbol_suggestions,
+    "security_identities": identities.run_security_identities,
+    "price_pattern_matches": patterns.run_price_pattern_matches,
+    "gainers_seen_together": patterns.run_gainers_seen_together,
+    "load_count_breaks": patterns.run_load_count_breaks,
     # audits
     "quote_line_violations": quality.run_quote_line_violations,
     "duplicate_quote_keys": quality.run_duplicate_quote_keys,
@@ -92,4 +103,5 @@ JOBS = {
     "stream_session_top_gainers": streaming_jobs.run_stream_session_top_gainers,
     "stream_load_counts": streaming_jobs.run_stream_load_counts,
     "stream_market_breadth": streaming_jobs.run_stream_market_breadth,
+    "stream_gain_streaks": streaming_jobs.run_stream_gain_streaks,
 }

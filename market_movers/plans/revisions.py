@@ -9,7 +9,7 @@ from market_movers.functions import gain, ratio_minus_one
 from market_movers.operators import landing as lnd
 from market_movers.operators.cleaning import clean_equity
 from market_movers.operators.joins import join_dimension
-from market_movers.operators.listing import listed_symbols
+from market_movers.operators.listing import listed_names, listed_symbols
 from market_movers.operators.ranking import gain_order, top_k_per_group
 from market_movers.session import checkpoint
 from market_movers.sources import tables
@@ -39,6 +39,32 @@ def quote_version_history(landing: DataFrame, lines: DataFrame) -> DataFrame:
             .drop("run"))
 
 
+def top_gainers_as_known(landing: DataFrame, lines: DataFrame, listing: DataFrame,
+                         ages: tuple[int, ...] = (0, 1, 7), k: int = 25) -> DataFrame:
+    """Each session's top EQ gainers as a report made ``age`` days after it would have shown them.
+
+    ``as_of`` is the midnight (UTC) that ends the day ``trade_date + age``.  The delivery known
+    then is the last one landed before it, so a file sent again later changes nothing.  Every
+    delivery carries the time the next one replaced it, which makes this a filter on the
+    manifest instead of a range join, and a delivery is ranked once for all its ages.
+    """
+    arrival = Window.partitionBy("trade_date").orderBy("landed_at", "delivery_id")
+    as_of = F.timestamp_seconds((F.unix_date("trade_date").cast("long") + F.col("age") + 1) * 86400)
+    known = (lnd.session_deliveries(landing)
+             .select("delivery_id", "trade_date", "landed_at", F.lead("landed_at").over(arrival).alias("replaced_at"))
+             .withColumn("age", F.explode(F.array(*[F.lit(a) for a in sorted(set(ages))])))
+             .withColumn("as_of", as_of)
+             .where((F.col("landed_at") < F.col("as_of"))
+                    & (F.col("replaced_at").isNull() | (F.col("replaced_at") >= F.col("as_of")))))
+    reported = known.select("delivery_id", "trade_date").distinct()
+    quotes = lnd.accepted_quotes(lnd.lines_of(reported, lines)).where(F.col("series") == "EQ")
+    named = join_dimension(quotes.select("delivery_id", "symbol", gain("open_price", "close_price").alias("gain")),
+                           listed_names(listing), "symbol")
+    ranked = top_k_per_group(named, ["delivery_id"], gain_order(), k)
+    return join_dimension(ranked, known, "delivery_id").select(
+        "trade_date", "age", "as_of", "rank", "name", "symbol", "gain")
+
+
 def top_gainer_follow_through(history: DataFrame, listing: DataFrame, k: int = 25,
                               horizons: tuple[int, ...] = (1, 5, 20)) -> DataFrame:
     """Mean return of each session's k top gainers over the following sessions, beside that
@@ -88,3 +114,8 @@ def run_quote_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_top_gainer_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_gainer_follow_through(tables.price_history(spark, data_dir),
                                      tables.equity_listing(spark, data_dir))
+
+
+def run_top_gainers_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_gainers_as_known(tables.landing_files(spark, data_dir), tables.bhav_lines(spark, data_dir),
+                                tables.equity_listing(spark, data_dir))

@@ -21,10 +21,17 @@ from market_movers import schemas
 HISTORY_COLUMNS = ["symbol", "trade_date", "series", "open_price", "close_price"]
 
 
-def write_sessions(df: DataFrame, path: str, partition: str = "trade_date") -> None:
-    """Replace the sessions present in ``df`` in the table at ``path`` (created if absent)."""
-    (df.hint("rebalance", partition)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_sessions(df: DataFrame, path: str, partition: str = "trade_date", sort_by: tuple = (),
+                   options: dict | None = None) -> None:
+    """Replace the sessions present in ``df`` in the table at ``path`` (created if absent).
+
+    With ``sort_by`` each file holds its rows in that order, so filters on these columns skip
+    pages; ``options`` go to the Parquet writer.
+    """
+    rows = df.hint("rebalance", partition)
+    if sort_by:
+        rows = rows.sortWithinPartitions(partition, *sort_by)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**(options or {}))
      .partitionBy(partition).parquet(path))
 
 
@@ -49,7 +56,7 @@ def empty_sessions(spark: SparkSession, path: str, schema, dates, partition: str
 
 
 def replace_sessions(spark: SparkSession, rows: DataFrame, path: str, sessions,
-                     cheap_to_recompute: bool = False) -> dict:
+                     cheap_to_recompute: bool = False, partition: str = "trade_date", **layout) -> dict:
     """Make each of ``sessions`` hold exactly its rows in ``rows``.
 
     Returns {"rows": rows written, "dates": sessions that received rows}.  The rows are
@@ -57,18 +64,19 @@ def replace_sessions(spark: SparkSession, rows: DataFrame, path: str, sessions,
     row per session) and writing them (one dynamic-overwrite job) do not compute them
     twice (``cheap_to_recompute`` skips that when the rows come from data already
     materialised).  Sessions of ``sessions`` that received no rows are then emptied.
-    ``sessions`` is the small list of dates being replaced.
+    ``sessions`` is the small list of dates being replaced.  Tables partitioned by another date
+    column name it in ``partition``; ``layout`` goes to :func:`write_sessions`.
     """
     from market_movers.session import checkpoint
     sessions = sorted(set(sessions))
     if not cheap_to_recompute:
         rows = checkpoint(rows)
-    counts = {r.trade_date: r["count"] for r in rows.groupBy("trade_date").count().collect()}
+    counts = {r[partition]: r["count"] for r in rows.groupBy(partition).count().collect()}
     if counts:
-        write_sessions(rows, path)
+        write_sessions(rows, path, partition, **layout)
     empty = [d for d in sessions if d not in counts]
     if empty and table_exists(spark, path):
-        empty_sessions(spark, path, rows.schema, empty)
+        empty_sessions(spark, path, rows.schema, empty, partition)
     return {"rows": int(sum(counts.values())), "dates": set(counts)}
 
 

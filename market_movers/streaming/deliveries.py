@@ -10,7 +10,7 @@ file_name, folder, landed_at).  Each micro-batch is handled by ``foreachBatch``:
    before it; only sessions whose delivery in force changed are recomputed, so a late
    or re-sent file supersedes whatever arrived before it whatever the batch boundaries;
 3. the derived tables kept by the job (price history, per-session top gainers, market
-   breadth, load counts) have exactly those sessions' partitions replaced.
+   breadth, load counts, gaining streaks) have exactly those sessions' partitions replaced.
 
 There is no event-time watermark: a re-sent file may land any time after its session
 and must still replace it, so no state can be expired by lateness.  The state kept is
@@ -38,8 +38,9 @@ from market_movers.operators.listing import listed_names
 from market_movers.operators.ranking import gain_order, top_k_per_group
 from market_movers.session import checkpoint
 from market_movers.sources import history_store
+from market_movers.streaming.streaks import RUNS, current_streaks, replace_streak_sessions
 
-OUTPUTS = ("history", "top_gainers", "breadth", "load_counts")
+OUTPUTS = ("history", "top_gainers", "breadth", "load_counts", "streaks")
 
 
 def manifest_stream(spark: SparkSession, path_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,7 +63,7 @@ class DeliveryTables:
     def __post_init__(self):
         r = self.root.rstrip("/")
         self.paths = {name: f"{r}/{name}" for name in
-                      ("seen", "strays", "quarantine", "checkpoint") + OUTPUTS}
+                      ("seen", "strays", "quarantine", "checkpoint", "gains") + OUTPUTS}
 
 
 def _in_force(seen: DataFrame) -> DataFrame:
@@ -136,6 +137,8 @@ class DeliveryProcessor:
                 F.count(F.when(up, 1)).alias("advancers"), F.count(F.when(down, 1)).alias("decliners"),
                 F.count(F.when(~up & ~down, 1)).alias("unchanged"))
             history_store.replace_sessions(spark, breadth, p["breadth"], changed_dates)
+        if "streaks" in self.t.outputs and changed_dates:
+            replace_streak_sessions(spark, quotes, p["gains"], p["streaks"], changed_dates)
         if "load_counts" in self.t.outputs:
             self._load_counts(spark, seen, now, touched_dates, lines)
 
@@ -183,8 +186,10 @@ def read_output(spark: SparkSession, tables: DeliveryTables, name: str) -> DataF
         "breadth": "trade_date date, advancers long, decliners long, unchanged long",
         "load_counts": "trade_date date, deliveries long, latest_delivery_id long, "
                        "latest_landed_at timestamp, accepted long, rejected long",
+        "streaks": RUNS,
     }[name]
-    return history_store.read_stored(spark, tables.paths[name], schema)
+    stored = history_store.read_stored(spark, tables.paths[name], schema)
+    return current_streaks(stored) if name == "streaks" else stored
 
 
 def archive_stream(spark: SparkSession, landing_root: str,

@@ -47,3 +47,7 @@ def run_stream_load_counts(spark: SparkSession, data_dir: str, tables_dir: str |
 def run_stream_market_breadth(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     t = run_following(spark, data_dir, ["breadth"], tables_dir)
     return read_output(spark, t, "breadth").select("trade_date", "advancers", "decliners", "unchanged")
+
+
+def run_stream_gain_streaks(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    return read_output(spark, run_following(spark, data_dir, ["streaks"], tables_dir), "streaks")

@@ -124,3 +124,27 @@ def test_long_running_handler_sees_lines_that_land_later(spark, scratch):
     handler(manifest((2, "04"), (3, "05")), 1)
     got = {(r.trade_date.day, float(r.close_price)) for r in read_output(spark, t, "history").collect()}
     assert got == {(4, 12.0), (5, 13.0)}
+
+
+def test_streaks_follow_late_and_resent_files(spark, scratch):
+    """Files arrive out of order, over two months; each batch leaves the streaks up to date."""
+    def file(i, day, landed):
+        return (i, f"cm{day}2024bhav.csv.zip", "2024/X", dt.datetime(2024, 3, landed))
+    files = [file(1, "30JAN", 1), file(2, "02FEB", 2), file(3, "31JAN", 3), file(4, "02FEB", 4), file(5, "01FEB", 5)]
+    closes = {1: {"AA": "11", "BB": "11"}, 2: {"AA": "11", "BB": "9"}, 3: {"AA": "11", "CC": "10"},
+              4: {"AA": "12"}, 5: {"AA": "9", "BB": "12"}}
+    rows = [(d, s, "EQ", *["10"] * 3, c, c, "10", "1", "1", "x", "1", None) for d, q in closes.items() for s, c in q.items()]
+    lines = spark.createDataFrame(rows, "delivery_id long, " + ", ".join(f"{f} string" for f in LINE_FIELDS))
+    t = DeliveryTables(scratch, ("streaks",))
+    handle = DeliveryProcessor(lines, None, t)
+
+    def land(batch):
+        handle(spark.createDataFrame([files[batch]], "delivery_id long, file_name string, folder string, landed_at timestamp"), batch)
+        return {r.symbol: (str(r.last_date)[5:], r.streak, r.streak_start and str(r.streak_start)[5:])
+                for r in read_output(spark, t, "streaks").collect()}
+    assert land(0) == {"AA": ("01-30", 1, "01-30"), "BB": ("01-30", 1, "01-30")}
+    assert land(1) == {"AA": ("02-02", 2, "01-30"), "BB": ("02-02", 0, None)}
+    assert land(2) == {"AA": ("02-02", 3, "01-30"), "BB": ("02-02", 0, None), "CC": ("01-31", 0, None)}
+    # The second session's file is sent again, without BB.
+    assert land(3) == {"AA": ("02-02", 3, "01-30"), "BB": ("01-30", 1, "01-30"), "CC": ("01-31", 0, None)}
+    assert land(4) == land(4) == {"AA": ("02-02", 1, "02-02"), "BB": ("02-01", 2, "01-30"), "CC": ("01-31", 0, None)}
