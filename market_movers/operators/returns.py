@@ -18,11 +18,11 @@ def by_symbol(order: str = "trade_date") -> Window:
     return Window.partitionBy("symbol").orderBy(order)
 
 
-def close_to_close(history: DataFrame, series: str = "EQ") -> DataFrame:
-    """Each clean row that has an earlier row of its symbol, with the previous close.
+def with_returns(history: DataFrame, series: str = "EQ") -> DataFrame:
+    """Each clean row with the previous close of its symbol and the returns against it.
 
     Columns: symbol, trade_date, previous_date, previous_close, open_price, close_price,
-    close_return, gap.  Returns are null when the previous close is 0.
+    close_return, gap.  Returns are null without a previous row or when its close is 0.
     """
     rows = clean_equity(history, series)
     w = by_symbol()
@@ -30,12 +30,17 @@ def close_to_close(history: DataFrame, series: str = "EQ") -> DataFrame:
         "symbol", "trade_date", "open_price", "close_price",
         F.lag("trade_date").over(w).alias("previous_date"),
         F.lag("close_price").over(w).alias("previous_close"))
-    return with_prev.where(F.col("previous_date").isNotNull()).select(
+    return with_prev.select(
         "symbol", "trade_date", "previous_date", "previous_close", "open_price", "close_price",
         ratio_minus_one("close_price", "previous_close").alias("close_return"),
         ratio_minus_one("open_price", "previous_close").alias("gap"))
 
 
+def close_to_close(history: DataFrame, series: str = "EQ") -> DataFrame:
+    """The rows of :func:`with_returns` that have an earlier row of their symbol."""
+    return with_returns(history, series).where(F.col("previous_date").isNotNull())
+
+
 def daily_returns(history: DataFrame, start=None, end=None) -> DataFrame:
     """Non-null close-to-close returns (symbol, trade_date, close_return), optionally in a window."""
     r = close_to_close(history).where(F.col("close_return").isNotNull())

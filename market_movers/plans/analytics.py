@@ -20,7 +20,7 @@ from market_movers.operators.joins import join_dimension
 from market_movers.operators.listing import listed_names
 from market_movers.operators.periods import period_endpoints
 from market_movers.operators.ranking import gain_order, top_k, top_k_per_group
-from market_movers.operators.returns import by_symbol, close_to_close, daily_returns
+from market_movers.operators.returns import by_symbol, close_to_close, daily_returns, with_returns
 from market_movers.plans.common import as_date
 from market_movers.plans.quality import prevclose_mismatch
 from market_movers.plans.rankings import resolve_period, session_index
@@ -175,13 +175,12 @@ def gain_streaks(history: DataFrame) -> DataFrame:
     w = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = rows.select("symbol", "trade_date", gaining.alias("gaining"),
                        F.sum(F.when(gaining, 0).otherwise(1)).over(w).alias("run_id"))
-    per_run = (runs.where("gaining").groupBy("symbol", "run_id")
-               .agg(F.count("*").alias("length"), F.max("trade_date").alias("end")))
+    # A run starts with the row that ended the one before, so a symbol that never gained has
+    # runs of length 0 without an end.
+    per_run = runs.groupBy("symbol", "run_id").agg(
+        F.count_if("gaining").alias("length"), F.max(F.when(F.col("gaining"), F.col("trade_date"))).alias("end"))
     best = per_run.groupBy("symbol").agg(F.max(F.struct("length", "end")).alias("best"))
-    symbols = rows.select("symbol").distinct()
-    return symbols.join(best, "symbol", "left").select(
-        "symbol", F.coalesce(F.col("best.length"), F.lit(0)).cast("long").alias("longest_streak"),
-        F.col("best.end").alias("streak_end"))
+    return best.select("symbol", F.col("best.length").alias("longest_streak"), F.col("best.end").alias("streak_end"))
 
 
 def session_coverage(history: DataFrame, start=None, end=None) -> DataFrame:
@@ -249,14 +248,22 @@ def split_factor(previous_close, prevclose):
     return F.when((stated > 0) & (factor >= 2) & (50 * F.abs(actual - expected) <= expected), factor)
 
 
+def _with_split_factors(quotes: DataFrame) -> DataFrame:
+    """EQ ``quotes`` that carry ``prevclose``, with the factor of a split on their session, if any."""
+    return (quotes.where(F.col("series") == "EQ")
+            .withColumn("previous_close", F.lag("close_price").over(by_symbol()))
+            .withColumn("factor", split_factor("previous_close", "prevclose")))
+
+
+def _quotes_with_prevclose(landing: DataFrame, lines: DataFrame) -> DataFrame:
+    return lnd.session_quotes(landing, lines, keep_line=True).withColumn(
+        "prevclose", price("line.prevclose")).drop("line", "delivery_id")
+
+
 def split_adjusted_closes(landing: DataFrame, lines: DataFrame) -> DataFrame:
     """Landed EQ closes back-adjusted for splits detected from the stated previous close."""
-    w = by_symbol()
-    q = (lnd.session_quotes(landing, lines, keep_line=True).where(F.col("series") == "EQ")
-         .select("symbol", "trade_date", "close_price", price("line.prevclose").alias("prevclose"))
-         .withColumn("previous_close", F.lag("close_price").over(w))
-         .withColumn("factor", split_factor("previous_close", "prevclose")))
-    later = w.rowsBetween(1, Window.unboundedFollowing)
+    q = _with_split_factors(_quotes_with_prevclose(landing, lines))
+    later = by_symbol().rowsBetween(1, Window.unboundedFollowing)
     adj = q.withColumn("adjustment", F.coalesce(F.product("factor").over(later), F.lit(1.0)))
     return adj.select("symbol", "trade_date", F.col("close_price").alias("close"), "adjustment",
                       (F.col("close_price").cast("double") / F.col("adjustment")).alias("adjusted_close"))
@@ -283,12 +290,12 @@ def adjusted_period_top_gainers(landing: DataFrame, lines: DataFrame, listing: D
     window.  Its last close is multiplied by the factors of its splits after the first
     session, so a split does not look like a loss.
     """
-    quotes = checkpoint(lnd.session_quotes(landing, lines))
+    quotes = checkpoint(_quotes_with_prevclose(landing, lines))
     start, end = resolve_period(quotes, start, end, sessions)
     per_symbol = (period_endpoints(quotes.where(F.col("series") == "EQ"), start, end)
                   .where(F.col("sessions") == sessions))
     inside = (F.col("trade_date") > F.lit(start)) & (F.col("trade_date") <= F.lit(end))
-    factors = (split_events(landing, lines).where(inside).groupBy("symbol")
+    factors = (_with_split_factors(quotes).where(inside & F.col("factor").isNotNull()).groupBy("symbol")
                .agg(F.product("factor").cast("long").alias("factor")))
     named = join_dimension(per_symbol, listed_names(listing), "symbol")
     adjusted = (join_dimension(named, factors, "symbol", "left")
@@ -339,12 +346,9 @@ def equal_weight_market_index(history: DataFrame, base: float = 1000.0) -> DataF
 
     The chaining window sees one row per session.
     """
-    sessions = clean_equity(history).select("trade_date").distinct()
-    per_day = daily_returns(history).groupBy("trade_date").agg(
-        F.count("*").alias("members"), F.avg("close_return").alias("mean_return"))
-    daily = sessions.join(per_day, "trade_date", "left").select(
-        "trade_date", F.coalesce("members", F.lit(0)).cast("long").alias("members"),
-        F.coalesce("mean_return", F.lit(0.0)).alias("mean_return"))
+    daily = with_returns(history).groupBy("trade_date").agg(
+        F.count("close_return").alias("members"),
+        F.coalesce(F.avg("close_return"), F.lit(0.0)).alias("mean_return"))
     chain = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("index_level", F.lit(base) * F.product(1 + F.col("mean_return")).over(chain))
 

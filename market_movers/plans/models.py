@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_movers.functions import gain
+from market_movers.operators.joins import join_dimension
 from market_movers.operators.periods import latest_sessions
 from market_movers.operators.returns import by_symbol, close_to_close
+from market_movers.plans.rankings import session_index
 from market_movers.session import checkpoint
 from market_movers.sources import tables
 
@@ -66,9 +68,11 @@ FEATURES = ["ret_0", "ret_1", "ret_2", "gap_0", "intraday_0"]
 
 def direction_features(history: DataFrame) -> DataFrame:
     """Per clean EQ row with two earlier returns: lagged returns, today's gap and intraday
-    gain, and the label: 1 when the symbol's next row closes above its open."""
-    c = close_to_close(history)
+    gain, and the label: 1 when the symbol closes above its open on the next session, null
+    when it is not quoted on that session."""
+    c = join_dimension(close_to_close(history), session_index(history), "trade_date")
     w = by_symbol()
+    rises = (F.col("close_price") > F.col("open_price")).cast("double")
     f = c.select(
         "symbol", "trade_date",
         F.col("close_return").alias("ret_0"),
@@ -76,17 +80,18 @@ def direction_features(history: DataFrame) -> DataFrame:
         F.lag("close_return", 2).over(w).alias("ret_2"),
         F.col("gap").alias("gap_0"),
         gain("open_price", "close_price").alias("intraday_0"),
-        F.lead((F.col("close_price") > F.col("open_price")).cast("double")).over(w).alias("label"))
+        F.when(F.lead("idx").over(w) == F.col("idx") + 1, F.lead(rises).over(w)).alias("label"))
     return f.dropna(subset=FEATURES)
 
 
-def next_session_direction_model(history: DataFrame, holdout_sessions: int = 20):
+def next_session_direction_model(history: DataFrame, holdout_sessions: int = 20, max_iter: int = 500):
     """Train a logistic regression on all but the last ``holdout_sessions`` sessions,
     measure its accuracy on them, and score the latest session.
 
+    The fit goes on until it settles; one that has not after ``max_iter`` rounds is an error.
     Returns (scores, accuracy): scores has symbol, trade_date, probability_up, prediction.
     """
-    data = direction_features(history)
+    data = checkpoint(direction_features(history))
     dates = latest_sessions(history, holdout_sessions + 1)
     latest = dates[0]
     cutoff = dates[-1]
@@ -95,8 +100,10 @@ def next_session_direction_model(history: DataFrame, holdout_sessions: int = 20)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01)])
     model = pipeline.fit(train)
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the direction model did not settle in {max_iter} rounds")
     tested = model.transform(test)
     acc_row = tested.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
     accuracy = acc_row.a if acc_row else None

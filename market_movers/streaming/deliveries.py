@@ -113,15 +113,14 @@ class DeliveryProcessor:
             return
 
         lines = self.open_lines()
+        if "history" in self.t.outputs:
+            self._quarantine(named.where(F.col("trade_date").isNotNull()), lines)
         session_lines = lnd.lines_of(changed, lines, changed_ids)
         quotes = lnd.accepted_quotes(session_lines).select(*history_store.HISTORY_COLUMNS)
         quotes = checkpoint(quotes) if changed_dates else quotes
 
         if "history" in self.t.outputs and changed_dates:
             history_store.replace_sessions(spark, quotes, p["history"], changed_dates)
-            rejected = join_dimension(lnd.rejected_lines(session_lines),
-                                      changed.select("delivery_id", "trade_date"), "delivery_id")
-            history_store.replace_sessions(spark, rejected, p["quarantine"], changed_dates)
         if "top_gainers" in self.t.outputs and changed_dates:
             eq = quotes.where(F.col("series") == "EQ").select(
                 "trade_date", "symbol", gain("open_price", "close_price").alias("gain"))
@@ -142,6 +141,16 @@ class DeliveryProcessor:
         if "load_counts" in self.t.outputs:
             self._load_counts(spark, seen, now, touched_dates, lines)
 
+    def _quarantine(self, deliveries, lines):
+        """Keep the rejected lines of every delivery of the batch, superseded ones included.
+
+        The table is partitioned by delivery, so a replayed batch rewrites the same partitions.
+        """
+        ids = [r.delivery_id for r in deliveries.select("delivery_id").collect()]
+        rejected = lnd.rejected_lines(lnd.lines_of(deliveries, lines, ids))
+        dated = join_dimension(rejected, deliveries.select("delivery_id", "trade_date"), "delivery_id")
+        history_store.write_sessions(dated, self.t.paths["quarantine"], partition="delivery_id")
+
     def _load_counts(self, spark, seen, now, dates, lines):
         p = self.t.paths
         session_seen = seen.where(F.col("trade_date").isin(dates))

@@ -12,6 +12,7 @@ from market_movers.schemas import LINE_FIELDS
 from market_movers.streaming.deliveries import (
     DeliveryProcessor, DeliveryTables, follow_deliveries, manifest_stream, read_output)
 from tests.compare import diff
+from tests.quote_files import evening, landed
 
 
 def _stage(spark, manifest, folder, parts, first_part=0):
@@ -126,6 +127,22 @@ def test_long_running_handler_sees_lines_that_land_later(spark, scratch):
     assert got == {(4, 12.0), (5, 13.0)}
 
 
+def test_rejected_lines_of_every_delivery_are_quarantined(spark, scratch):
+    """Made-up files: a session is delivered twice in one batch and an older copy arrives later."""
+    landing, lines = landed(spark, [(1, 4, evening(4)), (2, 4, evening(5)), (3, 4, evening(3))], [
+        {"delivery": 1, "symbol": "AAA", "open": "x"}, {"delivery": 1, "symbol": "BBB"},
+        {"delivery": 2, "symbol": "AAA"}, {"delivery": 2, "symbol": "CCC", "close": None},
+        {"delivery": 3, "symbol": "DDD", "close": "-1"}])
+    t = DeliveryTables(scratch, ("history",))
+    handle = DeliveryProcessor(lines, None, t)
+    for batch, ids in enumerate([[1, 2], [3], [3]]):
+        handle(landing.where(F.col("delivery_id").isin(ids)), min(batch, 1))
+    kept = spark.read.parquet(t.paths["quarantine"]).select("delivery_id", "symbol", "reason").collect()
+    assert sorted(map(tuple, kept)) == [
+        (1, "AAA", "price_not_number"), (2, "CCC", "price_missing"), (3, "DDD", "price_out_of_range")]
+    assert [r.symbol for r in read_output(spark, t, "history").collect()] == ["AAA"]
+
+
 def test_streaks_follow_late_and_resent_files(spark, scratch):
     """Files arrive out of order, over two months; each batch leaves the streaks up to date."""
     def file(i, day, landed):
