@@ -18,6 +18,9 @@ from market_movers.functions import SESSION_FILE_PATTERN, session_date_from_file
 from market_movers.operators.joins import join_dimension
 from market_movers.session import checkpoint
 from market_movers.sources import files, history_store, tables
+from market_movers.sources.quote_archives import QuoteArchives
+
+RAW_LINES = f"{', '.join(f'{c} string' for c in schemas.LINE_FIELDS)}, trade_date date, delivery_id long"
 
 
 def ingest_landing_folder(spark: SparkSession, landing_root: str, data_dir: str) -> DataFrame:
@@ -60,13 +63,33 @@ def ingest_quote_archives(spark: SparkSession, landing_root: str, lines_path: st
              .select(F.element_at(parts, -4).cast("long").alias("delivery_id"),
                      session_date_from_file_name(F.element_at(parts, -1)).alias("trade_date"), "content")
              .where(F.col("trade_date").isNotNull()))
-    schema = f"{', '.join(f'{c} string' for c in schemas.LINE_FIELDS)}, trade_date date, delivery_id long"
-    stored = history_store.read_stored(spark, lines_path, schema).select("delivery_id").distinct()
+    stored = history_store.read_stored(spark, lines_path, RAW_LINES).select("delivery_id").distinct()
     new = join_dimension(found, checkpoint(stored), "delivery_id", how="left_anti")
     lines = join_dimension(new.select("delivery_id", "content").mapInPandas(files.unzip_lines, schemas.LINES_RAW),
                            new.select("delivery_id", "trade_date"), "delivery_id")
     history_store.write_sessions(lines, lines_path, partition="delivery_id")
-    return (history_store.read_stored(spark, lines_path, schema)
+    return (history_store.read_stored(spark, lines_path, RAW_LINES)
+            .select("delivery_id", "trade_date", *schemas.LINE_FIELDS))
+
+
+def follow_quote_archives(spark: SparkSession, landing_root: str, lines_path: str, checkpoint_path: str) -> DataFrame:
+    """The table of :func:`ingest_quote_archives`, kept by a stream over the landing folder.
+
+    Each run takes the archives that landed or were sent again since the last one and stops.
+    The stream's checkpoint holds what was read, so the table is not searched for it; a batch
+    repeated after a stop replaces the partitions of the same deliveries.  An archive sent
+    again without any line leaves its earlier lines in place.
+    """
+    spark.dataSource.register(QuoteArchives)
+    parts = F.split("path", "/")
+    lines = spark.readStream.format("quote_archives").load(landing_root).select(
+        F.element_at(parts, -4).cast("long").alias("delivery_id"),
+        session_date_from_file_name(F.element_at(parts, -1)).alias("trade_date"), *schemas.LINE_FIELDS)
+    query = (lines.where(F.col("trade_date").isNotNull()).writeStream
+             .foreachBatch(lambda batch, _: history_store.write_sessions(batch, lines_path, partition="delivery_id"))
+             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return (history_store.read_stored(spark, lines_path, RAW_LINES)
             .select("delivery_id", "trade_date", *schemas.LINE_FIELDS))
 
 

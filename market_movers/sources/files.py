@@ -44,22 +44,28 @@ def _csv_lines(member) -> Iterator[list[str]]:
     return filter(None, lines)
 
 
+def archive_rows(archive) -> Iterator[list[list]]:
+    """The data lines of an open archive, LINES_AT_ONCE at a time, each cut or filled to the
+    known fields; empty fields are None."""
+    width = len(LINE_FIELDS)
+    with zipfile.ZipFile(archive) as zf:
+        for name in (n for n in zf.namelist() if not n.endswith("/")):
+            with zf.open(name) as member:
+                for some in itertools.batched(_csv_lines(member), LINES_AT_ONCE):
+                    yield [[f or None for f in r[:width]] + [None] * (width - len(r)) for r in some]
+
+
 def unzip_lines(batches):
     """mapInPandas step: (delivery_id, content) archives -> one row per CSV data line.
 
     An archive is read as a stream, so a task holds LINES_AT_ONCE lines beside it.
     """
-    width = len(LINE_FIELDS)
     for pdf in batches:
         for delivery_id, content in zip(pdf["delivery_id"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for name in (n for n in zf.namelist() if not n.endswith("/")):
-                    with zf.open(name) as member:
-                        for some in itertools.batched(_csv_lines(member), LINES_AT_ONCE):
-                            rows = [[f or None for f in r[:width]] + [None] * (width - len(r)) for r in some]
-                            out = pd.DataFrame(rows, columns=LINE_FIELDS, dtype=object)
-                            out.insert(0, "delivery_id", int(delivery_id))
-                            yield out
+            for rows in archive_rows(io.BytesIO(content)):
+                out = pd.DataFrame(rows, columns=LINE_FIELDS, dtype=object)
+                out.insert(0, "delivery_id", int(delivery_id))
+                yield out
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
