@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from market_movers.functions import ratio_minus_one
-from market_movers.operators.cleaning import clean_equity
+from market_movers.operators.cleaning import equity_by_symbol
 from market_movers.operators.joins import join_dimension
 from market_movers.operators.returns import by_symbol
 from market_movers.plans.rankings import daily_top_gainers
@@ -29,7 +29,7 @@ def price_pattern_matches(history: DataFrame, gap: float = 0.02, falls: int = 3)
     """
     w = by_symbol()
     previous = F.lag("close_price").over(w)
-    rows = clean_equity(history).select("*", previous.alias("previous"),
+    rows = equity_by_symbol(history).select("*", previous.alias("previous"),
                                         F.coalesce(F.col("close_price") < previous, F.lit(False)).alias("fell"))
     stretches = rows.withColumn("stretch", F.count_if(~F.col("fell")).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
