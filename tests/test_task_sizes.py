@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from market_movers.operators import cleaning
-from market_movers.plans import patterns
+from market_movers.plans import analytics, patterns
 from tests.fixture_data import HISTORY_SCHEMA
 from tests.test_plans import _plan
 
@@ -28,3 +28,9 @@ def history(spark, monkeypatch):
 
 def test_price_patterns_shuffle_once_in_small_parts(history):
     assert shuffles(patterns.price_pattern_matches(history)) == [("symbol", 30)]
+
+
+def test_stale_quotes_shuffle_once_in_small_parts(history):
+    found = analytics.stale_quotes(history)
+    assert shuffles(found) == [("symbol", 30)]
+    assert found.where("sessions = 10").count() == 30
