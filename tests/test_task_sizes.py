@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from market_movers.operators import cleaning
-from market_movers.plans import analytics, patterns
+from market_movers.plans import analytics, patterns, quality
 from tests.fixture_data import HISTORY_SCHEMA
 from tests.test_plans import _plan
 
@@ -34,3 +34,9 @@ def test_stale_quotes_shuffle_once_in_small_parts(history):
     found = analytics.stale_quotes(history)
     assert shuffles(found) == [("symbol", 30)]
     assert found.where("sessions = 10").count() == 30
+
+
+def test_repeated_keys_are_counted_in_small_parts(history):
+    found = quality.duplicate_quote_keys(history.unionByName(history.limit(1)))
+    assert shuffles(found) == [("symbol, trade_date, series", 31)]
+    assert [(r.row_count, r.distinct_prices) for r in found.collect()] == [(2, 1)]
