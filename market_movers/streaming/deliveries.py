@@ -117,7 +117,9 @@ class DeliveryProcessor:
             self._quarantine(named.where(F.col("trade_date").isNotNull()), lines)
         session_lines = lnd.lines_of(changed, lines, changed_ids)
         quotes = lnd.accepted_quotes(session_lines).select(*history_store.HISTORY_COLUMNS)
-        quotes = checkpoint(quotes) if changed_dates else quotes
+        # Load counts are taken from the lines themselves.
+        if changed_dates and set(self.t.outputs) != {"load_counts"}:
+            quotes = checkpoint(quotes)
 
         if "history" in self.t.outputs and changed_dates:
             history_store.replace_sessions(spark, quotes, p["history"], changed_dates)
@@ -158,13 +160,10 @@ class DeliveryProcessor:
         force = now.where(F.col("trade_date").isin(dates))
         force_ids = [r.delivery_id for r in force.select("delivery_id").collect()]
         force_lines = lnd.lines_of(force, lines, force_ids)
-        accepted = lnd.accepted_quotes(force_lines).groupBy("trade_date").agg(
-            F.count("*").alias("accepted"))
-        rejected = lnd.rejected_line_counts(force_lines).join(
-            force.select("delivery_id", "trade_date"), "delivery_id").drop("delivery_id")
+        found = lnd.line_counts(force_lines).withColumnRenamed("delivery_id", "latest_delivery_id")
         row = (counts.join(force.select("trade_date", F.col("delivery_id").alias("latest_delivery_id"),
                                         F.col("landed_at").alias("latest_landed_at")), "trade_date")
-               .join(accepted, "trade_date", "left").join(rejected, "trade_date", "left")
+               .join(found, "latest_delivery_id", "left")
                .select("trade_date", "deliveries", "latest_delivery_id", "latest_landed_at",
                        F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
                        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected")))
