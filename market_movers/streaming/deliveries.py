@@ -122,7 +122,7 @@ class DeliveryProcessor:
             quotes = checkpoint(quotes)
 
         if "history" in self.t.outputs and changed_dates:
-            history_store.replace_sessions(spark, quotes, p["history"], changed_dates)
+            history_store.replace_sessions(spark, quotes, p["history"], changed_dates, cheap_to_recompute=True)
         if "top_gainers" in self.t.outputs and changed_dates:
             eq = quotes.where(F.col("series") == "EQ").select(
                 "trade_date", "symbol", gain("open_price", "close_price").alias("gain"))
