@@ -65,7 +65,7 @@ def ingest_quote_archives(spark: SparkSession, landing_root: str, lines_path: st
              .where(F.col("trade_date").isNotNull()))
     stored = history_store.read_stored(spark, lines_path, RAW_LINES).select("delivery_id").distinct()
     new = join_dimension(found, checkpoint(stored), "delivery_id", how="left_anti")
-    lines = join_dimension(new.select("delivery_id", "content").mapInPandas(files.unzip_lines, schemas.LINES_RAW),
+    lines = join_dimension(new.select("delivery_id", "content").mapInArrow(files.unzip_lines, schemas.LINES_RAW),
                            new.select("delivery_id", "trade_date"), "delivery_id")
     history_store.write_sessions(lines, lines_path, partition="delivery_id")
     return (history_store.read_stored(spark, lines_path, RAW_LINES)
@@ -81,12 +81,12 @@ def follow_quote_archives(spark: SparkSession, landing_root: str, lines_path: st
     again without any line leaves its earlier lines in place.
     """
     spark.dataSource.register(QuoteArchives)
-    parts = F.split("path", "/")
+    delivery = F.substring_index(F.substring_index("path", "/", -4), "/", 1)
     lines = spark.readStream.format("quote_archives").load(landing_root).select(
-        F.element_at(parts, -4).cast("long").alias("delivery_id"),
-        session_date_from_file_name(F.element_at(parts, -1)).alias("trade_date"), *schemas.LINE_FIELDS)
+        delivery.cast("long").alias("delivery_id"), "trade_date", *schemas.LINE_FIELDS)
     query = (lines.where(F.col("trade_date").isNotNull()).writeStream
-             .foreachBatch(lambda batch, _: history_store.write_sessions(batch, lines_path, partition="delivery_id"))
+             .foreachBatch(lambda batch, _: history_store.write_sessions(
+                 batch, lines_path, partition="delivery_id", gathered=True))
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
     return (history_store.read_stored(spark, lines_path, RAW_LINES)

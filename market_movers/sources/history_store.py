@@ -22,13 +22,14 @@ HISTORY_COLUMNS = ["symbol", "trade_date", "series", "open_price", "close_price"
 
 
 def write_sessions(df: DataFrame, path: str, partition: str = "trade_date", sort_by: tuple = (),
-                   options: dict | None = None) -> None:
+                   options: dict | None = None, gathered: bool = False) -> None:
     """Replace the sessions present in ``df`` in the table at ``path`` (created if absent).
 
     With ``sort_by`` each file holds its rows in that order, so filters on these columns skip
-    pages; ``options`` go to the Parquet writer.
+    pages; ``options`` go to the Parquet writer.  Rows that are ``gathered`` already, each
+    session in one task or a few, are written from there without a shuffle.
     """
-    rows = df.hint("rebalance", partition)
+    rows = df if gathered else df.hint("rebalance", partition)
     if sort_by:
         rows = rows.sortWithinPartitions(partition, *sort_by)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**(options or {}))

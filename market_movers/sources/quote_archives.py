@@ -5,7 +5,8 @@
     spark.readStream.format("quote_archives").load("s3://market/landing")
 
 One row per data line of every session archive below the folder: ``path``, ``landed_at``
-(the file's modification time) and the line's fields as text.  Files that name no session
+(the file's modification time), ``trade_date`` (the session that the file name states, null
+for an impossible date) and the line's fields as text.  Files that name no session
 are ignored and a corrupt archive fails the read.  Each archive is one task, which reads it
 in place and holds a few thousand lines at a time, so archives may be larger than memory.
 The folder can lie on any file system that Arrow reads (local, HDFS, S3, GCS, Azure).
@@ -13,6 +14,7 @@ The folder can lie on any file system that Arrow reads (local, HDFS, S3, GCS, Az
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,12 +23,13 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
-from market_movers.functions import SESSION_FILE_PATTERN
+from market_movers.functions.dates import SESSION_FILE_PATTERN, session_of_file
 from market_movers.schemas import LINE_FIELDS
-from market_movers.sources.files import archive_rows
+from market_movers.sources.files import archive_batches
 
-SCHEMA = "path string, landed_at timestamp, " + ", ".join(f"{c} string" for c in LINE_FIELDS)
-ARROW_SCHEMA = pa.schema([("path", pa.string()), ("landed_at", pa.timestamp("us", "UTC"))]
+SCHEMA = "path string, landed_at timestamp, trade_date date, " + ", ".join(f"{c} string" for c in LINE_FIELDS)
+ARROW_SCHEMA = pa.schema([("path", pa.string()), ("landed_at", pa.timestamp("us", "UTC")),
+                          ("trade_date", pa.date32())]
                          + [(c, pa.string()) for c in LINE_FIELDS])
 
 
@@ -54,11 +57,13 @@ class _Folder:
 
     def read(self, archive: Archive) -> Iterator[pa.RecordBatch]:
         system, _ = fs.FileSystem.from_uri(self.root)
+        session = session_of_file(os.path.basename(archive.path))
+        of_file = [archive.path, archive.landed_ms * 1000, None if session is None else int(session.astype(int))]
         with system.open_input_file(archive.path) as file:
-            for rows in archive_rows(file):
-                fixed = [[archive.path] * len(rows), [archive.landed_ms * 1000] * len(rows)]
-                yield pa.record_batch([pa.array(values, field.type) for values, field
-                                       in zip([*fixed, *zip(*rows)], ARROW_SCHEMA)], schema=ARROW_SCHEMA)
+            for lines in archive_batches(file):
+                fixed = [pa.repeat(pa.scalar(value, field.type), lines.num_rows) for value, field
+                         in zip(of_file, ARROW_SCHEMA)]
+                yield pa.record_batch([*fixed, *lines.columns], schema=ARROW_SCHEMA)
 
 
 class ArchiveReader(_Folder, DataSourceReader):
